@@ -19,8 +19,6 @@ volume that is not finite after coercion (``non_finite``).
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,23 +43,19 @@ TRADE_COLUMNS = (
 )
 
 
-@contextmanager
-def _duplicate_keys_last_wins(spark: SparkSession):
-    """JSON objects with a repeated key keep its last value.
+DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
 
-    The setting is read when the parse expression is analysed, so it only needs
-    to hold while the decoding plan is built.
+def enable_last_key_wins(spark: SparkSession) -> None:
+    """Let JSON objects with a repeated key keep its last value when parsed to VARIANT.
+
+    Spark reads this session setting whenever it (re)plans a parse, not only
+    when the DataFrame is built, so decoding sets it on the session and leaves
+    it set.  It only changes parsing of objects with repeated keys, which would
+    otherwise fail to parse.
     """
-    key = "spark.sql.variant.allowDuplicateKeys"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+    if spark.conf.get(DUPLICATE_KEYS_CONF, "false").lower() != "true":
+        spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
 def _kind(sub: Column) -> Column:
@@ -112,14 +106,13 @@ def _is_finite(c: Column) -> Column:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    spark = records.sparkSession
-    with _duplicate_keys_last_wins(spark):
-        text = F.col("value").cast("string")
-        v = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-        subs = [F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_s_{n}") for n in TRADE_FIELDS]
-        return records.select("*", v.alias("_v"), text.rlike(r"^[ \t\r\n]*\{").alias("_is_object")).select(
-            "*", *subs
-        )
+    enable_last_key_wins(records.sparkSession)
+    text = F.col("value").cast("string")
+    v = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    subs = [F.try_variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_s_{n}") for n in TRADE_FIELDS]
+    return records.select("*", v.alias("_v"), text.rlike(r"^[ \t\r\n]*\{").alias("_is_object")).select(
+        "*", *subs
+    )
 
 
 def parse_records(records: DataFrame, with_coercions: bool = False) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship these helpers to Python workers by value, so executors need no install
 # of this package to run them.
@@ -54,7 +55,7 @@ def java_double_text(x: float | None) -> str | None:
     return f"{neg}{text[0]}.{text[1:] or '0'}E{sci_exp}"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _java_double_text_udf(values: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(v) else java_double_text(float(v)) for v in values])
 
@@ -72,12 +73,12 @@ def fixed_text(x: float | None, digits: int) -> str | None:
     return f"{x:.{digits}f}"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fixed2_udf(values: pd.Series) -> pd.Series:
     return pd.Series([None if v is None or pd.isna(v) else fixed_text(float(v), 2) for v in values])
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fixed0_udf(values: pd.Series) -> pd.Series:
     return pd.Series([None if v is None or pd.isna(v) else fixed_text(float(v), 0) for v in values])
 

@@ -83,6 +83,9 @@ def _entry(e: Column) -> Column:
 
 def parse_posts(posts: DataFrame) -> DataFrame:
     """Posts with ``order_ms``, ``_v`` (parsed body or null) and ``is_object``."""
+    from tickflow.functions.decode import enable_last_key_wins
+
+    enable_last_key_wins(posts.sparkSession)
     return (
         posts.withColumn("order_ms", F.unix_millis(F.col("received_at")))
         .withColumn("_v", F.try_parse_json(F.col("body")))

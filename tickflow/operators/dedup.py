@@ -61,7 +61,7 @@ def _kept_arrivals(per_ms: DataFrame, ttl_ms: int, key) -> DataFrame:
     return per_ms.groupBy(*key).agg(F.array_sort(F.collect_list(rec)).alias("_recs")).select(
         *key,
         F.aggregate(
-            F.slice("_recs", 2, 2_147_483_647),
+            F.slice("_recs", F.lit(2), F.greatest(F.size("_recs") - F.lit(1), F.lit(0))),
             F.array(F.element_at("_recs", 1)),
             lambda acc, r: F.when(
                 r["arrival_ms"] >= F.element_at(acc, -1)["arrival_ms"] + F.lit(ttl_ms),

@@ -87,7 +87,7 @@ def _anchor_positions(rows: Column, epsilon: float) -> Column:
     first = F.element_at(rows, 1)
     init = F.struct(first["m"].alias("a"), F.array(first["position"]).alias("p"))
     walked = F.aggregate(
-        F.slice(rows, 2, 2_147_483_647),
+        F.slice(rows, F.lit(2), F.greatest(F.size(rows) - F.lit(1), F.lit(0))),
         init,
         lambda acc, r: F.when(
             F.abs(acc["a"] - r["m"]) > F.lit(epsilon),

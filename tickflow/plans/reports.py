@@ -316,7 +316,7 @@ def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each aligned ranking as the JSON document the dashboard reads."""
-    return _ranking_json(nested_rankings(spark, folder))
+    return _ranking_json(nested_rankings(spark, folder)).select("window_start", "json")
 
 
 def _ranking_json(nested: DataFrame) -> DataFrame:
@@ -340,7 +340,7 @@ def _ranking_json(nested: DataFrame) -> DataFrame:
 
 def ranking_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each ranking as a keyed topic record: key = window end, value = the JSON document."""
-    docs = ranking_documents(spark, folder)
+    docs = _ranking_json(nested_rankings(spark, folder))
     return docs.select(F.col("window_end").cast("string").alias("key"), F.col("json").alias("value"))
 
 
