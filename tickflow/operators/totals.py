@@ -4,6 +4,12 @@ A trade's signed amount is +price*volume when ``ask_bid`` is exactly "BID" and
 -price*volume for anything else.  Totals are volume (unsigned), signed amount
 and trade count.
 
+Sums are exact: each value is taken as DECIMAL(38,18) and summed without
+rounding, then turned into a double once at the end.  Totals therefore do not
+depend on the order of summation -- partitioning, pane merges and
+micro-batching all give the same bits -- and merging any split of the rows
+gives exactly the direct result.
+
 Sliding windows share their one-minute panes, so totals are first summed per
 (code, pane, open-window count) -- a partial aggregation that shrinks the feed
 to a few rows per market and minute before any window is formed -- and only
@@ -19,6 +25,18 @@ from tickflow.operators.eventtime import explode_windows_checked, open_windows,
 from tickflow.params import JobParams
 
 TOTAL_COLUMNS = ("sum_trade_volume", "sum_trade_amount", "trade_count")
+SUM_COLUMNS = ("sum_trade_volume", "sum_trade_amount")
+EXACT = "decimal(38,18)"
+
+
+def exact_sum(value: Column) -> Column:
+    """Order-independent sum: DECIMAL(38,18) partial sums (convert with ``as_double``)."""
+    return F.sum(value.cast(EXACT))
+
+
+def as_double(df: DataFrame, cols=SUM_COLUMNS) -> DataFrame:
+    """Turn exact partial sums into doubles."""
+    return df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def is_buy(ask_bid: Column | str = "ask_bid") -> Column:
@@ -38,18 +56,19 @@ def utc_day(epoch_ms: Column) -> Column:
 
 
 def total_aggs() -> list[Column]:
+    """Exact partial totals of trades (sums stay DECIMAL until ``as_double``)."""
     return [
-        F.sum("trade_volume").alias("sum_trade_volume"),
-        F.sum(signed_amount()).alias("sum_trade_amount"),
+        exact_sum(F.col("trade_volume")).alias("sum_trade_volume"),
+        exact_sum(signed_amount()).alias("sum_trade_amount"),
         F.count(F.lit(1)).alias("trade_count"),
     ]
 
 
 def merge_aggs(prefix: str = "") -> list[Column]:
-    """Field-by-field sums of partial totals."""
+    """Field-by-field sums of partial totals (exact when the partials are)."""
     return [
-        F.sum(f"{prefix}sum_trade_volume").alias("sum_trade_volume"),
-        F.sum(f"{prefix}sum_trade_amount").alias("sum_trade_amount"),
+        exact_sum(F.col(f"{prefix}sum_trade_volume")).alias("sum_trade_volume"),
+        exact_sum(F.col(f"{prefix}sum_trade_amount")).alias("sum_trade_amount"),
         F.sum(f"{prefix}trade_count").cast("bigint").alias("trade_count"),
     ]
 
@@ -88,13 +107,17 @@ def rollup_panes(panes: DataFrame, params: JobParams, open_col: str | None = Non
         panes = panes.withColumn("_open_all", F.lit(params.windows_per_trade))
         open_col = "_open_all"
     windows = explode_windows_checked(panes, "pane_start", params, open_col)
-    return windows.groupBy("window_start", "window_end", "code").agg(*merge_aggs()).select(
-        "window_start", "window_end", "code", *TOTAL_COLUMNS
-    )
+    out = windows.groupBy("window_start", "window_end", "code").agg(*merge_aggs())
+    return as_double(out.select("window_start", "window_end", "code", *TOTAL_COLUMNS))
 
 
 def minute_totals(kept: DataFrame, slide_ms: int = 60_000) -> DataFrame:
     """Per (minute, code) tumbling totals: minute_start, minute_end, code, totals."""
+    return minute_partials(kept, slide_ms).transform(as_double)
+
+
+def minute_partials(kept: DataFrame, slide_ms: int = 60_000) -> DataFrame:
+    """``minute_totals`` with the sums still exact (DECIMAL), for further merging."""
     return (
         kept.withColumn("minute_start", pane_start(F.col("trade_timestamp"), slide_ms))
         .groupBy("minute_start", "code")
@@ -134,12 +157,13 @@ def buy_sell_window_totals(kept: DataFrame, params: JobParams, watermark_col: st
         .withColumn("_open", k)
         .where(F.col("_open") > 0)
         .groupBy("code", "pane_start", "_open")
-        .agg(*[F.sum(p).alias(n) for p, n in zip(parts, names)])
+        .agg(*[(exact_sum(p) if n.endswith(("volume", "amount")) else F.sum(p)).alias(n) for p, n in zip(parts, names)])
     )
     windows = explode_windows_checked(panes, "pane_start", params, "_open")
-    return windows.groupBy("window_start", "window_end", "code").agg(
-        *[F.sum(n).alias(n) for n in names]
+    out = windows.groupBy("window_start", "window_end", "code").agg(
+        *[(exact_sum(F.col(n)) if n.endswith(("volume", "amount")) else F.sum(n)).alias(n) for n in names]
     ).select("window_start", "window_end", "code", *names)
+    return as_double(out, names[:4])
 
 
 def day_totals(kept: DataFrame) -> DataFrame:
@@ -149,4 +173,5 @@ def day_totals(kept: DataFrame) -> DataFrame:
         .groupBy("day", "code")
         .agg(*total_aggs())
         .select("day", "code", *TOTAL_COLUMNS)
+        .transform(as_double)
     )

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.decode import TRADE_COLUMNS, parse_records
-from tickflow.functions.render import display_number, double_text, ranking_line
+from tickflow.functions.render import display_number
 from tickflow.operators import dashboard
 from tickflow.operators.eventtime import closed_by, explode_windows
 from tickflow.operators.ranking import rank_by_metric
 from tickflow.operators.totals import (
     TOTAL_COLUMNS,
+    as_double,
     buy_sell_window_totals,
     day_totals,
     merge_aggs,
@@ -201,9 +202,8 @@ def merged_partial_totals(spark: SparkSession, folder: str) -> DataFrame:
     kept = plan.kept_trades(trade_records(spark, folder), DEFAULT)
     pairs = plan.trade_windows(kept, DEFAULT).where(F.col("open"))
     partials = pairs.groupBy("msg_partition", "window_start", "window_end", "code").agg(*total_aggs())
-    return partials.groupBy("window_start", "window_end", "code").agg(*merge_aggs()).select(
-        "window_start", "window_end", "code", *TOTAL_COLUMNS
-    )
+    merged = partials.groupBy("window_start", "window_end", "code").agg(*merge_aggs())
+    return as_double(merged.select("window_start", "window_end", "code", *TOTAL_COLUMNS))
 
 
 def minute_trade_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,67 +281,19 @@ def nested_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return plan.nested_rankings(flat)
 
 
-def _rendered_entries(flat: DataFrame, group: str = "window_start") -> DataFrame:
-    texts = flat.select(
-        group,
-        "window_end",
-        "position",
-        "rank",
-        "code",
-        double_text("sum_trade_volume").alias("volume_text"),
-        double_text("sum_trade_amount").alias("amount_text"),
-        double_text("metric").alias("metric_text"),
-        "trade_count",
-    )
-    rec = F.struct(
-        F.col("position").alias("_pos"),
-        "rank",
-        "code",
-        "volume_text",
-        "amount_text",
-        "metric_text",
-        "trade_count",
-        "window_end",
-    )
-    return texts.groupBy(group, "window_end").agg(
-        F.array_sort(F.collect_list(rec)).alias("entries"), F.count(F.lit(1)).cast("int").alias("n")
-    )
-
-
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each aligned ranking as its one-line text record."""
-    nested = _rendered_entries(aligned_ranking(spark, folder))
-    return nested.select("window_start", ranking_line(F.col("window_start"), F.col("window_end"), F.col("entries")).alias("line"))
+    return plan.ranking_lines(aligned_ranking(spark, folder))
 
 
 def ranking_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each aligned ranking as the JSON document the dashboard reads."""
-    return _ranking_json(nested_rankings(spark, folder)).select("window_start", "json")
-
-
-def _ranking_json(nested: DataFrame) -> DataFrame:
-    entries = F.transform(
-        F.col("entries"),
-        lambda e: F.struct(
-            e["rank"].alias("rank"),
-            e["code"].alias("code"),
-            e["sum_trade_volume"].alias("volume"),
-            e["sum_trade_amount"].alias("amount"),
-            e["metric"].alias("metric"),
-            e["trade_count"].alias("count"),
-            e["window_end"].alias("windowEnd"),
-        ),
-    )
-    doc = F.struct(
-        F.col("window_start").alias("windowStart"), F.col("window_end").alias("windowEnd"), entries.alias("entries")
-    )
-    return nested.select("window_start", "window_end", F.to_json(doc).alias("json"))
+    return plan.ranking_json(nested_rankings(spark, folder)).select("window_start", "json")
 
 
 def ranking_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each ranking as a keyed topic record: key = window end, value = the JSON document."""
-    docs = _ranking_json(nested_rankings(spark, folder))
-    return docs.select(F.col("window_end").cast("string").alias("key"), F.col("json").alias("value"))
+    return plan.topic_records(nested_rankings(spark, folder))
 
 
 def rewindowed_aggregates(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,13 +310,7 @@ def rewindowed_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def rewindowed_job_lines(spark: SparkSession, folder: str, params: JobParams = DEFAULT) -> DataFrame:
     """The twice-windowed job: one text line per fired outer window."""
     ranked = plan.rewindowed_ranking(trade_records(spark, folder), params, closed_only=True)
-    nested = _rendered_entries(ranked.withColumnRenamed("outer_start", "window_start"))
-    return nested.select(
-        "window_start",
-        "window_end",
-        F.col("n").alias("entries"),
-        ranking_line(F.col("window_start"), F.col("window_end"), F.col("entries")).alias("line"),
-    )
+    return plan.rewindowed_lines(ranked)
 
 
 def feed_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:

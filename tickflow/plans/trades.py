@@ -119,11 +119,95 @@ def aligned_ranking(records: DataFrame, params: JobParams, closed_only: bool = T
     return ranked.select(*RANKING_COLUMNS)
 
 
+def rank_flat(totals: DataFrame, params: JobParams) -> DataFrame:
+    """Rank per-window totals (with metric) and keep rank <= top_n: RANKING_COLUMNS."""
+    ranked = rank_by_metric(totals, ["window_start"], ("code",), "metric", params.epsilon, params.top_n)
+    return ranked.select(*RANKING_COLUMNS)
+
+
 def nested_rankings(flat: DataFrame) -> DataFrame:
     """One row per window: window_start, window_end, entries in position order."""
     return nest_entries(flat, ["window_start", "window_end"], ENTRY_FIELDS)
 
 
+def ranking_json(nested: DataFrame) -> DataFrame:
+    """window_start, window_end and the ranking as the dashboard's JSON document."""
+    entries = F.transform(
+        F.col("entries"),
+        lambda e: F.struct(
+            e["rank"].alias("rank"),
+            e["code"].alias("code"),
+            e["sum_trade_volume"].alias("volume"),
+            e["sum_trade_amount"].alias("amount"),
+            e["metric"].alias("metric"),
+            e["trade_count"].alias("count"),
+            e["window_end"].alias("windowEnd"),
+        ),
+    )
+    doc = F.struct(
+        F.col("window_start").alias("windowStart"), F.col("window_end").alias("windowEnd"), entries.alias("entries")
+    )
+    return nested.select("window_start", "window_end", F.to_json(doc).alias("json"))
+
+
+def topic_records(nested: DataFrame) -> DataFrame:
+    """Keyed topic records: key = window end as decimal text, value = JSON document."""
+    return ranking_json(nested).select(F.col("window_end").cast("string").alias("key"), F.col("json").alias("value"))
+
+
+def rendered_entries(flat: DataFrame, group: str = "window_start") -> DataFrame:
+    """Per ranking: entries with their numbers as text, in position order, and their count."""
+    from tickflow.functions.render import double_text
+
+    texts = flat.select(
+        group,
+        "window_end",
+        "position",
+        "rank",
+        "code",
+        double_text("sum_trade_volume").alias("volume_text"),
+        double_text("sum_trade_amount").alias("amount_text"),
+        double_text("metric").alias("metric_text"),
+        "trade_count",
+    )
+    rec = F.struct(
+        F.col("position").alias("_pos"),
+        "rank",
+        "code",
+        "volume_text",
+        "amount_text",
+        "metric_text",
+        "trade_count",
+        "window_end",
+    )
+    return texts.groupBy(group, "window_end").agg(
+        F.array_sort(F.collect_list(rec)).alias("entries"), F.count(F.lit(1)).cast("int").alias("n")
+    )
+
+
+def ranking_lines(flat: DataFrame) -> DataFrame:
+    """Each aligned ranking as its one-line text record: window_start, line."""
+    from tickflow.functions.render import ranking_line
+
+    nested = rendered_entries(flat)
+    return nested.select(
+        "window_start", ranking_line(F.col("window_start"), F.col("window_end"), F.col("entries")).alias("line")
+    )
+
+
+def rewindowed_lines(ranked: DataFrame) -> DataFrame:
+    """Twice-windowed rankings as text lines: window_start, window_end, entries, line."""
+    from tickflow.functions.render import ranking_line
+
+    nested = rendered_entries(ranked.withColumnRenamed("outer_start", "window_start"))
+    return nested.select(
+        "window_start",
+        "window_end",
+        F.col("n").alias("entries"),
+        ranking_line(F.col("window_start"), F.col("window_end"), F.col("entries")).alias("line"),
+    )
+
+
 def rewindow(inner: DataFrame, params: JobParams) -> DataFrame:
     """Put inner window totals into outer sliding windows without merging them.
 
@@ -173,9 +257,9 @@ def rewindowed_ranking(records: DataFrame, params: JobParams, closed_only: bool
 
 def pane_totals(records: DataFrame, params: JobParams) -> DataFrame:
     """Sliding totals of all kept trades built from one-minute panes (no lateness rule)."""
-    from tickflow.operators.totals import minute_totals
+    from tickflow.operators.totals import minute_partials
 
-    minutes = minute_totals(kept_trades(records, params), params.slide_ms)
+    minutes = minute_partials(kept_trades(records, params), params.slide_ms)
     return rollup_panes(minutes.withColumnRenamed("minute_start", "pane_start"), params)
 
 
