@@ -42,6 +42,39 @@ def with_watermark(trades: DataFrame, delay_ms: int, col: str = "watermark_ms")
     return out.withColumn(col, F.col("_max_before") - F.lit(delay_ms)).drop("_max_before")
 
 
+def with_partition_min_watermark(trades: DataFrame, delay_ms: int, col: str = "watermark_ms") -> DataFrame:
+    """Add the watermark of a consumer that tracks each topic partition separately
+    and takes the minimum, with no idleness handling.
+
+    For a record arriving at ``a``: for every topic partition, the greatest
+    trade_timestamp among that partition's records that arrived before ``a``
+    (earlier milliseconds); the watermark is the smallest of these minus the
+    delay, and null until every partition has delivered a record.  One running
+    maximum per topic partition over the per-millisecond table; the partition
+    list is collected (it is as long as the topic has partitions).
+    """
+    parts = sorted(r[0] for r in trades.select("msg_partition").distinct().collect())
+    per_ms = trades.groupBy("arrival_ms").agg(
+        *[F.max(F.when(F.col("msg_partition") == p, F.col("trade_timestamp"))).alias(f"_pm{i}") for i, p in enumerate(parts)]
+    )
+    for i in range(len(parts)):
+        per_ms = running_max(per_ms, "arrival_ms", [], F.col(f"_pm{i}"), f"_pb{i}", widths=(1_000, 60_000))
+    names = [f"_pb{i}" for i in range(len(parts))]
+    complete = F.lit(True)
+    for n in names:
+        complete = complete & F.col(n).isNotNull()
+    low = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
+    snapshot = per_ms.select("arrival_ms", F.when(complete, low - F.lit(delay_ms)).alias(col))
+    return trades.join(snapshot, on="arrival_ms", how="left")
+
+
+def partition_min_close(trades: DataFrame, delay_ms: int) -> Column:
+    """Final watermark of the per-partition consumer as a scalar subquery column:
+    smallest per-partition greatest trade_timestamp, minus the delay."""
+    per_part = trades.groupBy("msg_partition").agg(F.max("trade_timestamp").alias("m"))
+    return per_part.select(F.min("m") - F.lit(delay_ms)).scalar()
+
+
 def pane_start(ts: Column, slide_ms: int) -> Column:
     return ts - F.pmod(ts, F.lit(slide_ms))
 
@@ -70,7 +103,7 @@ def explode_windows(df: DataFrame, ts_col: str, params: JobParams, count: Column
     n = F.lit(params.windows_per_trade) if count is None else count
     b = pane_start(F.col(ts_col), params.slide_ms)
     d = df.withColumn("_j", F.explode(F.sequence(F.lit(0), n - F.lit(1))))
-    d = d.where(F.col("_j") < n)  # an empty sequence when count is 0
+    d = d.where((F.col("_j") >= 0) & (F.col("_j") < n))
     start = b - F.col("_j") * F.lit(params.slide_ms)
     return d.withColumn("window_start", start).withColumn(
         "window_end", start + F.lit(params.size_ms)

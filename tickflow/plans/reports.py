@@ -262,6 +262,20 @@ def aligned_ranking(spark: SparkSession, folder: str, params: JobParams = DEFAUL
     return plan.aligned_ranking(trade_records(spark, folder), params)
 
 
+def partition_watermark_ranking(spark: SparkSession, folder: str, params: JobParams = DEFAULT) -> DataFrame:
+    """The aligned ranking judged by a per-partition consumer's watermark: the minimum
+    over topic partitions of each one's greatest event time, with no idleness
+    handling.  A partition that lags or falls silent holds every window open."""
+    from tickflow.operators.dedup import ttl_dedup
+    from tickflow.operators.eventtime import partition_min_close, with_partition_min_watermark
+
+    trades = plan.decoded_trades(trade_records(spark, folder))
+    kept = ttl_dedup(with_partition_min_watermark(trades, params.delay_ms), params.ttl_ms)
+    totals = with_metric(window_totals(kept, params))
+    totals = totals.where(F.col("window_end") <= partition_min_close(trades, params.delay_ms))
+    return plan.rank_flat(totals, params)
+
+
 def hourly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The aligned ranking over 5-hour windows sliding hourly, every window included."""
     return plan.aligned_ranking(trade_records(spark, folder), HOURLY, closed_only=False)

@@ -78,6 +78,39 @@ def stream_source_records(spark: SparkSession, folder: str, starting: str = "ear
     return spark.read.schema(schema).parquet(sink).dropDuplicates(["msg_partition", "msg_offset"])
 
 
+def stream_clock_dedup(spark: SparkSession, folder: str, ttl_ms: int = 600_000) -> DataFrame:
+    """Trades kept by the processing-clock retention dedup over a replay of the feed."""
+    from tickflow.functions.decode import decode
+    from tickflow.streaming.clock_dedup import clock_dedup
+
+    work = new_work_dir(spark, "clock-dedup")
+    spool, sink, checkpoint = (os.path.join(work, n) for n in ("spool", "sink", "checkpoint"))
+    spool_for_replay(trade_records(spark, folder), spool, REPLAY_INTERVAL_MS)
+    kept = clock_dedup(decode(replay_stream(spark, spool)), ttl_ms)
+    # Pending processing-time timeouts would run empty micro-batches forever;
+    # over a finite replay, timeouts are handled with the data batches instead.
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        query = (
+            kept.writeStream.format("parquet")
+            .option("path", sink)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+    query.awaitTermination()
+    from tickflow.streaming.clock_dedup import OUTPUT_SCHEMA
+
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
+
+
 def stream_aligned_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Aligned rankings published by the streaming job, each window once."""
     job = run_trade_job(spark, folder, ("rankings",), name="ranking-stream")
@@ -136,6 +169,7 @@ def stream_landed_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [
     "run_trade_job",
+    "stream_clock_dedup",
     "stream_aligned_ranking",
     "stream_aligned_ranking_restarted",
     "stream_dedup",

@@ -52,6 +52,7 @@ from tickflow.params import JobParams
 
 OUTPUTS = (
     "rankings",
+    "text",
     "lines",
     "window_totals",
     "topic_records",
@@ -253,10 +254,13 @@ class TradeStreamJob:
 
         if "window_totals" in self.outputs:
             self._write(fired, self.output_path("window_totals"), batch_id)
-        if {"rankings", "topic_records"} & set(self.outputs):
+        if {"rankings", "topic_records", "text"} & set(self.outputs):
             ranked = plan.rank_flat(with_metric(fired), p)
             if "rankings" in self.outputs:
                 self._write(ranked, self.output_path("rankings"), batch_id)
+            if "text" in self.outputs:
+                lines = plan.ranking_lines(ranked).select("line")
+                lines.write.mode("overwrite").text(os.path.join(self.output_path("text"), f"batch_id={batch_id}"))
             if "topic_records" in self.outputs:
                 self._write(plan.topic_records(plan.nested_rankings(ranked)), self.output_path("topic_records"), batch_id)
         if "lines" in self.outputs:
