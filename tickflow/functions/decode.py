@@ -146,7 +146,11 @@ def parse_records(records: DataFrame, with_coercions: bool = False) -> DataFrame
         .when(~(_is_finite(F.col("trade_price")) & _is_finite(F.col("trade_volume"))), F.lit("non_finite"))
     )
     out = out.withColumn("reason", reason).withColumn("arrival_ms", F.unix_millis(F.col("msg_ts")))
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
+    out = out.drop(*[c for c in out.columns if c.startswith("_")])
+    # Emit the decoded row through a generator: filters on ``reason`` or on the
+    # decoded fields then stay above it instead of being pushed below, where the
+    # optimizer would inline the JSON parse into every predicate.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def decode(records: DataFrame) -> DataFrame:

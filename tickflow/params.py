@@ -68,3 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same intermediate result several times (self
+    joins of the scans): the copy is computed once, and its lineage is cut, so
+    a lost executor does not recompute the upstream stages.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

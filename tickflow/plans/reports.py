@@ -136,10 +136,10 @@ def open_trade_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def fired_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows the live job fired (closed by the final watermark), with codes and trades."""
-    records = trade_records(spark, folder)
-    kept = plan.kept_trades(records, DEFAULT)
-    pairs = plan.trade_windows(kept, DEFAULT).where(F.col("open"))
-    trades = plan.decoded_trades(records)
+    from tickflow.operators.dedup import ttl_dedup
+
+    trades = plan.watermarked_trades(trade_records(spark, folder), DEFAULT)
+    pairs = plan.trade_windows(ttl_dedup(trades, DEFAULT.ttl_ms), DEFAULT).where(F.col("open"))
     return (
         pairs.where(closed_by(F.col("window_end"), trades, DEFAULT))
         .groupBy("window_start", "window_end")

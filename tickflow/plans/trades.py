@@ -27,7 +27,7 @@ from tickflow.operators.totals import (
     window_totals,
     with_metric,
 )
-from tickflow.params import JobParams
+from tickflow.params import JobParams, materialize
 
 RANKING_COLUMNS = (
     "window_start",
@@ -55,8 +55,13 @@ def decoded_trades(records: DataFrame) -> DataFrame:
 
 
 def watermarked_trades(records: DataFrame, params: JobParams) -> DataFrame:
-    """Decoded trades, one per record, with the watermark met at arrival."""
-    return with_watermark(decoded_trades(records), params.delay_ms)
+    """Decoded trades, one per record, with the watermark met at arrival.
+
+    Materialized once: every later step (dedup, windows, the final watermark)
+    reads this copy instead of decoding the feed again.
+    """
+    decoded = materialize(decoded_trades(records))
+    return materialize(with_watermark(decoded, params.delay_ms))
 
 
 def kept_trades(records: DataFrame, params: JobParams) -> DataFrame:
@@ -111,8 +116,8 @@ def aligned_ranking(records: DataFrame, params: JobParams, closed_only: bool = T
 
     With ``closed_only``, only windows the final watermark has closed.
     """
-    trades = decoded_trades(records)
-    totals = with_metric(window_totals(kept_trades(records, params), params))
+    trades = watermarked_trades(records, params)
+    totals = with_metric(window_totals(ttl_dedup(trades, params.ttl_ms), params))
     if closed_only:
         totals = totals.where(closed_by(F.col("window_end"), trades, params))
     ranked = rank_by_metric(totals, ["window_start"], ("code",), "metric", params.epsilon, params.top_n)
@@ -222,9 +227,9 @@ def rewindow(inner: DataFrame, params: JobParams) -> DataFrame:
     )
 
 
-def closed_inner_totals(records: DataFrame, params: JobParams) -> DataFrame:
-    trades = decoded_trades(records)
-    totals = window_totals(kept_trades(records, params), params)
+def closed_inner_totals(trades: DataFrame, params: JobParams) -> DataFrame:
+    """Window totals of watermarked ``trades`` for windows the final watermark closed."""
+    totals = window_totals(ttl_dedup(trades, params.ttl_ms), params)
     return totals.where(closed_by(F.col("window_end"), trades, params))
 
 
@@ -245,13 +250,14 @@ def rank_rewindowed(outer: DataFrame, params: JobParams) -> DataFrame:
 
 def rewindowed_ranking(records: DataFrame, params: JobParams, closed_only: bool = True) -> DataFrame:
     """The twice-windowed ranking: rows per (outer window, inner window, code)."""
+    trades = watermarked_trades(records, params)
     if closed_only:
-        inner = closed_inner_totals(records, params)
+        inner = closed_inner_totals(trades, params)
     else:
-        inner = window_totals(kept_trades(records, params), params)
+        inner = window_totals(ttl_dedup(trades, params.ttl_ms), params)
     ranked = rank_rewindowed(rewindow(inner, params), params)
     if closed_only:
-        ranked = ranked.where(closed_by(F.col("window_end"), decoded_trades(records), params))
+        ranked = ranked.where(closed_by(F.col("window_end"), trades, params))
     return ranked
 
 

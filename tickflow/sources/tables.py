@@ -17,9 +17,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small archive (one file, one row group) would otherwise be decoded by a
+    single task.  Large inputs already come in many splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def trade_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records of the trade topic: msg_partition, msg_offset, msg_ts, msg_key, value."""
-    return read_table(spark, folder, "trade_messages")
+    return spread(read_table(spark, folder, "trade_messages"))
 
 
 def ranking_posts(spark: SparkSession, folder: str) -> DataFrame:
