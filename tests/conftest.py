@@ -54,6 +54,7 @@ def records_df(spark, rows):
 
 
 def trade_json(code="KRW-BTC", price=100.0, volume=1.5, side="BID", ts=1000, seq=1, **extra) -> bytes:
+    """A made-up trade record for tests (not real market data)."""
     import json
 
     body = {
