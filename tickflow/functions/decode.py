@@ -115,15 +115,16 @@ def _parsed(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame, with_coercions: bool = False) -> DataFrame:
+def parse_records(records: DataFrame, with_coercions: bool = False, keep_value: bool = True) -> DataFrame:
     """Add decoding columns to raw records (msg_partition, msg_offset, msg_ts, value).
 
     Adds ``reason`` (null when the record decodes), the six typed trade fields
     and ``arrival_ms``; with ``with_coercions`` also ``coerced_fields``, how many
     of the six keys carried a value of the wrong JSON type (null counts).
+    ``keep_value`` carries the raw bytes along (needed to quarantine rejects).
     Narrow: no shuffle.
     """
-    parsed = _parsed(records)
+    parsed = _parsed(records.select("msg_partition", "msg_offset", "msg_ts", "value"))
     values = (
         [_as_text(F.col(f"_s_{n}")).alias(n) for n in TEXT_FIELDS]
         + [_as_double(F.col(f"_s_{n}")).alias(n) for n in DOUBLE_FIELDS]
@@ -147,6 +148,8 @@ def parse_records(records: DataFrame, with_coercions: bool = False) -> DataFrame
     )
     out = out.withColumn("reason", reason).withColumn("arrival_ms", F.unix_millis(F.col("msg_ts")))
     out = out.drop(*[c for c in out.columns if c.startswith("_")])
+    if not keep_value:
+        out = out.drop("value")
     # Emit the decoded row through a generator: filters on ``reason`` or on the
     # decoded fields then stay above it instead of being pushed below, where the
     # optimizer would inline the JSON parse into every predicate.
@@ -155,7 +158,7 @@ def parse_records(records: DataFrame, with_coercions: bool = False) -> DataFrame
 
 def decode(records: DataFrame) -> DataFrame:
     """Accepted records as typed trades (TRADE_COLUMNS).  Narrow: no shuffle."""
-    return parse_records(records).where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
+    return parse_records(records, keep_value=False).where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
 
 
 def rejects(records: DataFrame) -> DataFrame:

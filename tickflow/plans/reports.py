@@ -52,13 +52,13 @@ def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per reason (first reason that applies)."""
-    parsed = parse_records(plan.records_once(trade_records(spark, folder)))
+    parsed = parse_records(plan.records_once(trade_records(spark, folder)), keep_value=False)
     return parsed.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
 def coerced_records(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted records where at least one of the six values had the wrong JSON type."""
-    parsed = parse_records(plan.records_once(trade_records(spark, folder)), with_coercions=True)
+    parsed = parse_records(plan.records_once(trade_records(spark, folder)), with_coercions=True, keep_value=False)
     return parsed.where(F.col("reason").isNull() & (F.col("coerced_fields") > 0)).select(
         "msg_partition",
         "msg_offset",
