@@ -157,8 +157,6 @@ def states_after_posts(posts: DataFrame) -> DataFrame:
 def validate_posts(posts: DataFrame) -> DataFrame:
     """Per post: status (first failing check, or "ok") and repeated (same body
     byte for byte received earlier)."""
-    from pyspark.sql import Window
-
     p = parse_posts(posts)
     v = F.col("_v")
     ws, we, ents = _field(v, "windowStart"), _field(v, "windowEnd"), _field(v, "entries")
@@ -182,9 +180,12 @@ def validate_posts(posts: DataFrame) -> DataFrame:
         .when((_kind(ents) != "array") | ~F.forall(arr, entry_ok), F.lit("bad_entries"))
         .otherwise(F.lit("ok"))
     )
-    first = Window.partitionBy("body").orderBy("order_ms", "post_id")
-    return p.select(
+    # First receipt of each body: a partial aggregation, so a body retried many
+    # times is never gathered into one task.
+    first = p.groupBy("body").agg(F.min(F.struct("order_ms", "post_id")).alias("_first"))
+    checked = p.select("post_id", "order_ms", "body", status.alias("status")).join(first, on="body", how="left")
+    return checked.select(
         "post_id",
-        status.alias("status"),
-        (F.row_number().over(first) > 1).alias("repeated"),
+        "status",
+        (F.struct("order_ms", "post_id") > F.col("_first")).alias("repeated"),
     )
