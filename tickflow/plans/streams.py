@@ -20,7 +20,7 @@ from tickflow.sources.stream import arrival_intervals, replay_stream, spool_for_
 from tickflow.sources.tables import trade_records
 from tickflow.streaming.trade_job import TradeStreamJob
 
-REPLAY_INTERVAL_MS = 60 * 60_000
+REPLAY_INTERVAL_MS = 2 * 60 * 60_000
 
 
 def run_trade_job(
