@@ -23,10 +23,12 @@ def spread(df: DataFrame) -> DataFrame:
     A small archive (one file, one row group) would otherwise be decoded by a
     single task.  Large inputs already come in many splits and pass unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def trade_records(spark: SparkSession, folder: str) -> DataFrame:
