@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for reports whose result plain SQL states exactly."""
+"""SQL (DuckDB dialect) stating the expected result of reports that plain SQL can state exactly."""
 
 from __future__ import annotations
 
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
