@@ -262,3 +262,26 @@ def test_display_rounding_is_half_even_on_binary_value():
     assert fixed_text(0.125, 2) == "0.12"
     assert fixed_text(2.675, 2) == "2.67"
     assert fixed_text(-0.4, 0) == "-0"
+
+
+# --- per-partition watermark ----------------------------------------------------------------
+
+
+def test_partition_min_watermark_waits_for_every_partition(spark):
+    from tickflow.operators.eventtime import with_partition_min_watermark
+
+    # made-up arrivals: partition 0 runs ahead, partition 1 lags, both deliver eventually
+    rows = [
+        ("A", 1, 1, "BID", 100_000, 1, 10),
+        ("A", 1, 1, "BID", 200_000, 2, 20),
+        ("A", 1, 1, "BID", 50_000, 3, 30),
+        ("A", 1, 1, "BID", 300_000, 4, 40),
+    ]
+    df = _trades(spark, rows).withColumn("msg_partition", F.when(F.col("msg_offset") == 1, 1).otherwise(0))
+    got = {r.sequential_id: r.watermark_ms for r in with_partition_min_watermark(df, 5_000).collect()}
+    # up to arrival 20 not every partition has delivered an earlier record: no watermark
+    assert got[1] is None and got[2] is None
+    # at arrival 30: partition 0 max 100_000, partition 1 max 200_000 -> min 100_000 - 5_000
+    assert got[3] == 95_000
+    # at arrival 40: partition 0 max 100_000 (the 50_000 trade is lower), partition 1 200_000
+    assert got[4] == 95_000
