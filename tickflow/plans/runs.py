@@ -53,8 +53,15 @@ def ranking_history_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*jobs.HISTORY_COLUMNS)
 
 
-def ranking_history_lookup(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
-    """One market's history rows with window end in [2026-06-21 23:00, 2026-06-22 01:00) UTC.
+def ranking_history_lookup(
+    spark: SparkSession,
+    folder: str,
+    code: str | None = None,
+    start: datetime = HISTORY_FROM,
+    end: datetime = HISTORY_TO,
+) -> DataFrame:
+    """One market's history rows with start <= window end < end (by default
+    [2026-06-21 23:00, 2026-06-22 01:00) UTC).
 
     Without ``code``, the market with the most history rows in the range (ties:
     smallest code) is looked up.
@@ -62,15 +69,13 @@ def ranking_history_lookup(spark: SparkSession, folder: str, code: str | None =
     work = new_work_dir(spark, "history-lookup")
     path = os.path.join(work, "history")
     jobs.append_history(plan.aligned_ranking(_records(spark, folder), JobParams()), path)
-    start = int(HISTORY_FROM.timestamp() * 1000)
-    end = int(HISTORY_TO.timestamp() * 1000)
+    start_ms = int(start.timestamp() * 1000)
+    end_ms = int(end.timestamp() * 1000)
     if code is None:
-        in_range = spark.read.parquet(path).where((F.col("window_end") >= start) & (F.col("window_end") < end))
+        in_range = spark.read.parquet(path).where((F.col("window_end") >= start_ms) & (F.col("window_end") < end_ms))
         top = in_range.groupBy("code").count().orderBy(F.desc("count"), "code").limit(1).collect()
-        if not top:
-            return jobs.history_lookup(spark, path, start, end, "").select(*_LOOKUP_COLUMNS)
-        code = top[0]["code"]
-    return jobs.history_lookup(spark, path, start, end, code).select(*_LOOKUP_COLUMNS)
+        code = top[0]["code"] if top else ""
+    return jobs.history_lookup(spark, path, start_ms, end_ms, code).select(*_LOOKUP_COLUMNS)
 
 
 _LOOKUP_COLUMNS = ("window_start", "window_end", "position", "rank", "code", "metric", "trade_count")
