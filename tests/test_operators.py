@@ -285,3 +285,20 @@ def test_partition_min_watermark_waits_for_every_partition(spark):
     assert got[3] == 95_000
     # at arrival 40: partition 0 max 100_000 (the 50_000 trade is lower), partition 1 200_000
     assert got[4] == 95_000
+
+
+def test_partition_min_watermark_counts_earlier_rows_of_the_same_millisecond(spark):
+    from tickflow.operators.eventtime import with_partition_min_watermark
+
+    # made-up arrivals: two records in the same millisecond, partition 0 before partition 1
+    rows = [
+        ("A", 1, 1, "BID", 100_000, 1, 10),
+        ("A", 1, 1, "BID", 200_000, 2, 20),
+        ("A", 1, 1, "BID", 150_000, 3, 20),
+        ("A", 1, 1, "BID", 120_000, 4, 20),
+    ]
+    df = _trades(spark, rows).withColumn("msg_partition", F.when(F.col("msg_offset") >= 2, 1).otherwise(0))
+    got = {r.sequential_id: r.watermark_ms for r in with_partition_min_watermark(df, 5_000).collect()}
+    # seq 3 is partition 1's first record; seq 4 sees seq 2 (partition 0) and seq 3
+    # (partition 1, lower offset) from its own millisecond
+    assert got == {1: None, 2: None, 3: None, 4: 145_000}
