@@ -302,3 +302,10 @@ def test_partition_min_watermark_counts_earlier_rows_of_the_same_millisecond(spa
     # seq 3 is partition 1's first record; seq 4 sees seq 2 (partition 0) and seq 3
     # (partition 1, lower offset) from its own millisecond
     assert got == {1: None, 2: None, 3: None, 4: 145_000}
+
+
+def test_container_in_text_field_gives_empty_text(spark):
+    rows = _decode(spark, [trade_json(code=[1, 2]), trade_json(side={"a": 1}), trade_json(code=7)])
+    assert (rows[0].code, rows[0].coerced_fields) == ("", 1)
+    assert (rows[1].ask_bid, rows[1].coerced_fields) == ("", 1)
+    assert (rows[2].code, rows[2].coerced_fields) == ("7", 1)

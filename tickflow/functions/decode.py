@@ -72,7 +72,8 @@ def _kind(sub: Column) -> Column:
 
 
 def _is_container(sub: Column) -> Column:
-    return F.to_json(sub).rlike(r"^[\[{]")
+    schema = F.schema_of_variant(sub)
+    return schema.startswith("OBJECT") | schema.startswith("ARRAY")
 
 
 def _as_text(sub: Column) -> Column:
