@@ -54,6 +54,13 @@ def test_stream_lines_equal_batch(spark, folder):
     _same(streams.stream_rewindowed_lines(spark, folder), reports.rewindowed_job_lines(spark, folder), ["window_start"])
 
 
+def test_stream_text_output_holds_each_line_once(spark, folder):
+    job = streams.run_trade_job(spark, folder, ("lines",), name="lines-text")
+    text = [r.value for r in spark.read.text(job.output_path("lines_text")).collect()]
+    table = [r.line for r in job.read_output(spark, "lines").collect()]
+    assert sorted(text) == sorted(table) and len(set(text)) == len(text)
+
+
 def test_stream_dedup_equals_batch(spark, folder):
     _same(streams.stream_dedup(spark, folder), reports.retention_dedup(spark, folder), ["msg_partition", "msg_offset"])
 

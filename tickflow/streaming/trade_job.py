@@ -21,7 +21,7 @@ state reads only see earlier batches, so a restarted or retried batch produces
 the same files: output is exactly once.  Offsets live in the checkpoint.
 
 Outputs (each optional, each a table folder with a ``batch_id`` partition):
-rankings (aligned), ranking lines (twice-windowed), closed window totals,
+rankings (aligned), ranking lines (twice-windowed; also as plain text), closed window totals,
 topic records, kept trades, fully late trades, landed trades and quarantine,
 and provisional per-minute scores (versioned upserts).
 """
@@ -268,7 +268,15 @@ class TradeStreamJob:
             if close_from is not None:
                 outer = outer.where(F.col("outer_end") > F.lit(close_from))
             outer = outer.where(F.col("outer_end") <= F.lit(close_to))
-            self._write(plan.rewindowed_lines(plan.rank_rewindowed(outer, p)), self.output_path("lines"), batch_id)
+            lines = plan.rewindowed_lines(plan.rank_rewindowed(outer, p)).persist()
+            try:
+                self._write(lines, self.output_path("lines"), batch_id)
+                # the same lines as plain text, the job's text output
+                lines.select("line").write.mode("overwrite").text(
+                    os.path.join(self.output_path("lines_text"), f"batch_id={batch_id}")
+                )
+            finally:
+                lines.unpersist()
 
     # --- running ------------------------------------------------------------------
 
