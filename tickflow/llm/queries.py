@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.llm.curve_shards import curve_shards
 from tickflow.llm.exact_dedup import exact_duplicates
+from tickflow.llm.licenses import license_digests
 from tickflow.llm.packing import pack_documents
+from tickflow.llm.page_text import extract_main_text
 from tickflow.llm.quality import quality_scores
 from tickflow.llm.secrets import secret_digests
 from tickflow.llm.shingle_join import similar_documents
@@ -35,3 +38,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def identical_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical texts and the document each group keeps."""
     return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return license_digests(read_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of all documents along a Hilbert curve through their metadata."""
+    return curve_shards(read_table(spark, folder, "documents"))
