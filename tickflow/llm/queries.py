@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.llm.curve_shards import curve_shards
 from tickflow.llm.exact_dedup import exact_duplicates
 from tickflow.llm.licenses import license_digests
+from tickflow.llm.neighbours import nearest_neighbours
 from tickflow.llm.packing import pack_documents
 from tickflow.llm.page_text import extract_main_text
+from tickflow.llm.pieces import encode_texts, load_model
 from tickflow.llm.quality import quality_scores
 from tickflow.llm.secrets import secret_digests
 from tickflow.llm.shingle_join import similar_documents
@@ -53,3 +58,15 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of all documents along a Hilbert curve through their metadata."""
     return curve_shards(read_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """SentencePiece encoding of every document; ``model`` defaults to the 32k model in TOKENIZER_DIR."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_texts(read_table(spark, folder, "documents"), load_model(spark, model))
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
