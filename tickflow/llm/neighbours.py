@@ -23,11 +23,11 @@ from tickflow.params import materialize
 DEGREE = 20
 #: Vectors compared with each other at the start, in each of STARTS random groupings.
 BLOCK, STARTS = 2048, 4
-DESCENTS = 3
+DESCENTS = 2
 #: Best nodes that a query holds, and the rounds of its walk at most.
 BEAM, WALKS = 400, 6
 #: Nodes every query starts from besides its own, so that separate parts of the graph are reached.
-ENTRIES = 64
+ENTRIES = 32
 #: Queries searched at once: their vectors (128 bytes each at 64 dimensions) are broadcast.
 QUERY_BATCH = 50_000
 
@@ -72,7 +72,7 @@ def _nearest(x: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare(groups: DataFrame, count: int) -> DataFrame:
-    """Edges (a, b, d) between near members of each group of (grp, id, vec, worst).
+    """Edges (a, b, d, opened: false) between near members of each group of (grp, id, vec, worst).
 
     Only edges shorter than a node's ``worst`` so far are returned.
     """
@@ -88,38 +88,41 @@ def _compare(groups: DataFrame, count: int) -> DataFrame:
                     found.append((ids[low + row], ids[low + near[row, place]], far[row, place]))
             if found:
                 a, b, d = (np.concatenate(c) for c in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(d.astype(np.float32))], ["a", "b", "d"])
+                columns = [pa.array(a), pa.array(b), pa.array(d.astype(np.float32)), pa.array(np.zeros(len(a), bool))]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "d", "opened"])
 
     ordered = groups.select("grp", "id", "vec", "worst").repartition("grp").sortWithinPartitions("grp")
-    return ordered.mapInArrow(run, "a long, b long, d float")
+    return ordered.mapInArrow(run, "a long, b long, d float, opened boolean")
 
 
 def _best(edges: DataFrame, node: str, other: str, count: int) -> DataFrame:
-    """The ``count`` shortest distinct edges of each node."""
+    """The ``count`` shortest distinct edges of each node, numbered by ``place``."""
     near = Window.partitionBy(node).orderBy("d", other)
-    edges = edges.repartition(node).dropDuplicates([node, other])
-    return edges.withColumn("place", F.row_number().over(near)).where(F.col("place") <= count).drop("place")
+    edges = edges.repartition(node).groupBy(node, other).agg(F.min("d").alias("d"), F.max("opened").alias("opened"))
+    return edges.withColumn("place", F.row_number().over(near)).where(F.col("place") <= count)
+
+
+def _around(edges: DataFrame) -> DataFrame:
+    """(id, near, worst): each node's neighbours, nodes that point to it, and its longest edge."""
+    back = Window.partitionBy("b").orderBy("d", "a")
+    into = edges.withColumn("place", F.row_number().over(back)).where(F.col("place") <= DEGREE)
+    both = edges.select("a", "b", "d").union(into.select("b", "a", F.lit(None).cast("float")))
+    return both.groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("near"), F.max("d").alias("worst"))
 
 
 def neighbour_graph(nodes: DataFrame, total: int) -> DataFrame:
-    """Links (a, b) of a neighbour graph over ``nodes`` (id, vec), each in both directions."""
+    """(id, near) of a neighbour graph over ``nodes`` (id, vec), with links in both directions."""
     blocks = math.ceil(total / BLOCK)
     grp = F.col("start") * blocks + F.pmod(F.xxhash64("id", "start"), F.lit(blocks))
     groups = nodes.withColumn("start", F.explode(F.array(*[F.lit(s) for s in range(STARTS)])))
-    first = _compare(groups.withColumn("grp", grp).withColumn("worst", F.lit(math.inf).cast("float")), DEGREE // 2)
-    edges = materialize(_best(first, "a", "b", DEGREE))
-
-    def both_ways() -> DataFrame:
-        back = Window.partitionBy("b").orderBy("d", "a")
-        into = edges.withColumn("place", F.row_number().over(back)).where(F.col("place") <= DEGREE)
-        return edges.select("a", "b").union(into.select("b", "a")).distinct()
-
+    edges = _compare(groups.withColumn("grp", grp).withColumn("worst", F.lit(math.inf).cast("float")), DEGREE // 2)
+    edges = materialize(_best(edges, "a", "b", DEGREE))
     for _ in range(DESCENTS):
-        worst = edges.groupBy("a").agg(F.max("d").alias("worst")).withColumnRenamed("a", "id")
-        known = nodes.join(worst, "id")
-        around = both_ways().select(F.col("a").alias("grp"), F.col("b").alias("id")).join(known, "id")
-        edges = materialize(_best(edges.union(_compare(around, DEGREE // 2)), "a", "b", DEGREE))
-    return materialize(both_ways())
+        # Every node sends its vector to the nodes around it, where the senders are compared.
+        sent = _around(edges).join(nodes, "id").select("id", "vec", F.coalesce("worst", F.lit(math.inf)).cast("float").alias("worst"), F.explode("near").alias("grp"))
+        known = edges.select("a", "b", "d", "opened")
+        edges = materialize(_best(known.union(_compare(sent, DEGREE // 2)), "a", "b", DEGREE))
+    return materialize(_around(edges).select("id", "near"))
 
 
 def _distances(pairs: DataFrame) -> DataFrame:
@@ -135,28 +138,27 @@ def _distances(pairs: DataFrame) -> DataFrame:
     return pairs.select("query", "node", "query_vec", "vec").mapInArrow(run, "query long, node long, d float")
 
 
-def _walk(queries: DataFrame, nodes: DataFrame, links: DataFrame, total: int) -> DataFrame:
-    """(query, node, d): the best nodes found from each query's own node."""
-    vectors = F.broadcast(queries.withColumnRenamed("id", "query").withColumnRenamed("vec", "query_vec"))
-    entries = nodes.where(F.pmod(F.xxhash64("id"), F.lit(max(total // ENTRIES, 1))) == 0)
-    # A few entry nodes meet a bounded batch of queries.
-    entries = queries.select(F.col("id").alias("query"), F.lit(1).alias("one")).join(
-        entries.select(F.col("id").alias("node"), F.lit(1).alias("one")), "one"
-    )
-    fresh = queries.select(F.col("id").alias("query"), F.col("id").alias("node")).union(entries.drop("one")).distinct()
+def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, entries: list[int], settled: int) -> DataFrame:
+    """(query, node, d): the best nodes found from each query's own node and the entries.
+
+    The walk ends when no query has a new node among its ``settled`` best.
+    """
+    vectors = F.broadcast(queries.select(F.col("id").alias("query"), F.col("vec").alias("query_vec")))
+    start = F.array_union(F.array("id"), F.array(*[F.lit(e).cast("long") for e in entries]))
+    reached = queries.select(F.col("id").alias("query"), F.explode(start).alias("node"))
     beam = None
     for _ in range(WALKS):
-        scored = _distances(fresh.join(nodes.withColumnRenamed("id", "node"), "node").join(vectors, "query"))
+        reached = reached.repartition("node").dropDuplicates(["node", "query"])
+        scored = _distances(reached.join(nodes.withColumnRenamed("id", "node"), "node").join(vectors, "query"))
         scored = scored.withColumn("opened", F.lit(False))
-        held = scored if beam is None else scored.union(beam.withColumn("opened", F.lit(True)))
-        beam = materialize(_best(held, "query", "node", BEAM))
+        if beam is not None:
+            scored = scored.union(beam.select("query", "node", "d", F.lit(True)))
+        beam = materialize(_best(scored, "query", "node", BEAM))
         front = beam.where(~F.col("opened"))
-        if front.isEmpty():
+        if front.where(F.col("place") <= settled).isEmpty():
             break
-        beam = beam.select("query", "node", "d")
-        reached = front.join(links, front["node"] == links["a"]).select("query", F.col("b").alias("node")).distinct()
-        fresh = reached.join(beam, ["query", "node"], "left_anti")
-    return beam.select("query", "node", "d")
+        reached = front.join(graph, front["node"] == graph["id"]).select("query", F.explode("near").alias("node"))
+    return beam.select("query", "node", "d", "opened")
 
 
 def nearest_neighbours(
@@ -198,12 +200,13 @@ def nearest_neighbours(
     asked = rows.where("asks").select(F.col("id").alias("query_id"), "value").distinct()
     asked = materialize(asked.join(classes.select(F.col("id").alias("query"), "value"), "value").select("query_id", "query", "value"))
     seekers = asked.select(F.col("query").alias("id")).distinct().join(nodes, "id")
-    links = neighbour_graph(nodes, max(total, 1))
+    graph = neighbour_graph(nodes, max(total, 1))
+    entries = [row["id"] for row in nodes.select("id").orderBy(F.xxhash64("id")).limit(ENTRIES).collect()]
     parts = math.ceil(seekers.count() / QUERY_BATCH)
     found = None
     for part in range(max(parts, 1)):
         batch = materialize(seekers.where(F.pmod(F.xxhash64("id"), F.lit(max(parts, 1))) == part))
-        best = _best(_walk(batch, nodes, links, total), "query", "node", 3 * count)
+        best = _best(_walk(batch, nodes, graph, entries, 3 * count), "query", "node", 3 * count)
         found = best if found is None else found.union(best)
 
     exact = F.sqrt(
