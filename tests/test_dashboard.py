@@ -79,3 +79,16 @@ def test_empty_before_any_post(spark):
     empty = spark.createDataFrame([], "post_id bigint, received_at timestamp, content_type string, body string")
     r = dashboard.latest_state(empty).first()
     assert (r.window_start, r.window_end, list(r.entries)) == (0, 0, [])
+
+
+def test_text_after_the_body_and_fractional_bounds(spark):
+    good = _body(60, 360, [_entry(1, "KRW-A")])
+    bodies = [good, good + " junk", good + "]", good + "}", good + ", 1", good.replace("360", "360.0", 1), f"  {good}\n"]
+    rows = [(i, i, "application/json", body) for i, body in enumerate(bodies)]
+    posts = spark.createDataFrame(rows, "post_id bigint, ts bigint, content_type string, body string").selectExpr(
+        "post_id", "timestamp_millis(ts) as received_at", "content_type", "body"
+    )
+    status = {r.post_id: r.status for r in dashboard.validate_posts(posts).collect()}
+    assert [status[i] for i in range(7)] == ["ok", "not_json", "not_json", "not_json", "not_json", "bad_window", "ok"]
+    accepted = {r.post_id: r.accepted for r in dashboard.states_after_posts(posts).collect()}
+    assert [accepted[i] for i in range(7)] == [True, False, False, False, False, True, True]

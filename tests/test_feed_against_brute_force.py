@@ -49,8 +49,6 @@ def test_decode_matches(spark, feed):
         assert g.sequential_id == t["sequential_id"]
         assert g.trade_price == t["trade_price"] and g.trade_volume == t["trade_volume"]
         assert g.arrival_ms == t["arrival_ms"]
-        if not isinstance(t["code"], str) or t["code"][:1].isdigit():
-            continue
         assert g.code == t["code"] and g.ask_bid == t["ask_bid"]
     counts = {}
     for _, reason in rejects:
@@ -79,7 +77,7 @@ def test_window_totals_match(spark, feed):
     for k, (vol, amt, cnt) in want.items():
         g = got[k]
         assert g.trade_count == cnt
-        assert _close(g.sum_trade_volume, vol) and _close(g.sum_trade_amount, amt, 1e-7)
+        assert _close(g.sum_trade_volume, vol) and _close(g.sum_trade_amount, amt, 1e-9)
 
 
 def test_aligned_ranking_matches(spark, feed):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tickflow.functions.decode import parse_records
 from tickflow.functions.render import fixed_text, java_double_text
 from tickflow.operators.dedup import first_arrivals, ttl_dedup
-from tickflow.operators.eventtime import explode_windows
+from tickflow.operators.eventtime import explode_windows, with_watermark
 from tickflow.operators.ranking import rank_by_metric
-from tickflow.operators.totals import merge_aggs, signed_amount, total_aggs, window_totals
+from tickflow.operators.totals import as_double, day_totals, exact_sum, merge_aggs, signed_amount, total_aggs, window_totals
 from tickflow.params import JobParams
 
 P = JobParams()
@@ -35,7 +35,7 @@ def _trades(spark, rows):
 
 
 def _totals(df):
-    r = df.agg(*total_aggs()).first()
+    r = as_double(df.agg(*total_aggs())).first()
     return (r.sum_trade_volume, r.sum_trade_amount, r.trade_count)
 
 
@@ -60,7 +60,10 @@ def test_merge_partials_and_code(spark):
         [("KRW-BTC", 100.0, 5000.0, 5), ("KRW-BTC", 80.0, 4000.0, 4)],
         "code string, sum_trade_volume double, sum_trade_amount double, trade_count bigint",
     )
-    r = parts.groupBy("code").agg(*merge_aggs()).first()
+    parts = parts.groupBy("code", "trade_count").agg(
+        *[exact_sum(F.col(c)).alias(c) for c in ("sum_trade_volume", "sum_trade_amount")]
+    )
+    r = as_double(parts.groupBy("code").agg(*merge_aggs())).first()
     assert (r.code, r.sum_trade_volume, r.sum_trade_amount, r.trade_count) == ("KRW-BTC", 180.0, 9000.0, 9)
 
 
@@ -309,3 +312,34 @@ def test_container_in_text_field_gives_empty_text(spark):
     assert (rows[0].code, rows[0].coerced_fields) == ("", 1)
     assert (rows[1].ask_bid, rows[1].coerced_fields) == ("", 1)
     assert (rows[2].code, rows[2].coerced_fields) == ("7", 1)
+
+
+# --- extreme values and exact texts ---------------------------------------------------
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_totals_of_very_large_and_small_amounts(spark, ansi):
+    """Made-up trades far outside usual prices; the totals are those of plain doubles."""
+    rows = [("A", 1e21, 2.0, "BID", 1000), ("A", 3.0, 1.0, "BID", 1001), ("B", 1.524155677e-12, 1.0, "BID", 1000)]
+    rows += [("C", 5.0, 1.0, "ASK", 2**63 - 1), ("C", 5.0, 1.0, "ASK", -(2**63)), ("C", 5.0, 1.0, "ASK", 1000)]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        trades = _trades(spark, rows).withColumn("watermark_ms", F.lit(0).cast("bigint"))
+        got = {(r.code, r.window_start): r for r in window_totals(trades, P).collect()}
+        days = {(r.code, r.day) for r in day_totals(trades).collect()}
+        watermarks = with_watermark(trades, 5_000).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got["A", 0].trade_count == 2 and got["A", 0].sum_trade_amount == pytest.approx(2e21, rel=1e-9)
+    assert got["B", 0].sum_trade_amount == pytest.approx(1.524155677e-12, rel=1e-9)
+    assert got["C", 0].sum_trade_amount == -5.0
+    assert ("C", None) in days and len(watermarks) == len(rows)
+
+
+def test_numbers_in_text_fields_and_truncated_fractions(spark):
+    raw = ["1.0", "17", "true", '"1.50"', "-0.25", "1.50", "1E2", "5e7"]
+    body = '{"code":%s,"trade_price":1,"trade_volume":1,"ask_bid":"BID","trade_timestamp":"1.9999999","sequential_id":"-7.99"}'
+    rows = parse_records(records_df(spark, [(0, i, 1, (body % c).encode()) for i, c in enumerate(raw)])).orderBy("msg_offset").collect()
+    assert [r.code for r in rows] == ["1.0", "17", "true", "1.50", "-0.25", "1.5", "100.0", "5.0E7"]
+    assert {(r.trade_timestamp, r.sequential_id) for r in rows} == {(1, -7)}

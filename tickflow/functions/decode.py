@@ -76,12 +76,16 @@ def _is_container(sub: Column) -> Column:
     return schema.startswith("OBJECT") | schema.startswith("ARRAY")
 
 
-def _as_text(sub: Column) -> Column:
+def _as_text(name: str) -> Column:
     """Text field: the text itself; a number or boolean as JSON text; null as "null";
-    an array or object as ""."""
+    an array or object as "".  A variant drops a number's trailing zeros and exponent,
+    so a number's text comes from the record."""
+    sub = F.col(f"_s_{name}")
+    raw = F.from_json(F.col("value").cast("string"), ", ".join(f"{n} string" for n in TEXT_FIELDS))
     return (
         F.when(F.is_variant_null(sub), F.lit("null"))
         .when(_is_container(sub), F.lit(""))
+        .when(_kind(sub) == "number", raw[name])
         .otherwise(F.try_variant_get(sub, "$", "string"))
     )
 
@@ -94,8 +98,10 @@ def _as_double(sub: Column) -> Column:
 
 def _as_long(sub: Column) -> Column:
     """Number field as bigint: integers exact, fractions truncated, else 0."""
+    whole = F.regexp_extract(F.try_variant_get(sub, "$", "string"), r"^\s*([+-]?[0-9]+)\.[0-9]*\s*$", 1)
     return F.coalesce(
         F.try_variant_get(sub, "$", "bigint"),
+        whole.try_cast("bigint"),
         F.try_variant_get(sub, "$", "decimal(38,6)").try_cast("bigint"),
         F.try_variant_get(sub, "$", "double").try_cast("bigint"),
         F.lit(0).cast("bigint"),
@@ -127,7 +133,7 @@ def parse_records(records: DataFrame, with_coercions: bool = False, keep_value:
     """
     parsed = _parsed(records.select("msg_partition", "msg_offset", "msg_ts", "value"))
     values = (
-        [_as_text(F.col(f"_s_{n}")).alias(n) for n in TEXT_FIELDS]
+        [_as_text(n).alias(n) for n in TEXT_FIELDS]
         + [_as_double(F.col(f"_s_{n}")).alias(n) for n in DOUBLE_FIELDS]
         + [_as_long(F.col(f"_s_{n}")).alias(n) for n in LONG_FIELDS]
     )

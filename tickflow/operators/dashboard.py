@@ -86,9 +86,14 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     from tickflow.functions.decode import enable_last_key_wins
 
     enable_last_key_wins(posts.sparkSession)
+    # The parser stops after the first value.  Wrapped in an array and in an object, text
+    # after it breaks one of the two or adds an element.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}")))
+    whole = (F.size(listed) == 1) & keyed.isNotNull()
     return (
         posts.withColumn("order_ms", F.unix_millis(F.col("received_at")))
-        .withColumn("_v", F.try_parse_json(F.col("body")))
+        .withColumn("_v", F.when(whole, F.try_parse_json(F.col("body"))))
         .withColumn("is_object", F.col("_v").isNotNull() & F.col("body").rlike(r"^[ \t\r\n]*\{"))
     )
 
@@ -159,10 +164,11 @@ def validate_posts(posts: DataFrame) -> DataFrame:
     byte for byte received earlier)."""
     p = parse_posts(posts)
     v = F.col("_v")
-    ws, we, ents = _field(v, "windowStart"), _field(v, "windowEnd"), _field(v, "entries")
+    ents = _field(v, "entries")
 
-    def integer(c: Column) -> Column:
-        return _kind(c).isin("integer", "integral")
+    def integer(name: str) -> Column:
+        number = _is_numeric(_kind(_field(v, name)))
+        return number & F.coalesce(F.get_json_object("body", f"$.{name}").rlike(r"^-?\d+$"), F.lit(False))
 
     arr = F.try_variant_get(ents, "$", "array<variant>")
 
@@ -176,7 +182,7 @@ def validate_posts(posts: DataFrame) -> DataFrame:
     status = (
         F.when(v.isNull(), F.lit("not_json"))
         .when(~F.col("is_object"), F.lit("not_object"))
-        .when(~(integer(ws) & integer(we)), F.lit("bad_window"))
+        .when(~(integer("windowStart") & integer("windowEnd")), F.lit("bad_window"))
         .when((_kind(ents) != "array") | ~F.forall(arr, entry_ok), F.lit("bad_entries"))
         .otherwise(F.lit("ok"))
     )

@@ -31,6 +31,11 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["msg_partition", "msg_offset"])
 
 
+def behind(ts: Column, delay_ms: int) -> Column:
+    """``ts`` minus a delay; a time too near the least 64-bit value stays as it is."""
+    return F.coalesce(F.try_subtract(ts, F.lit(delay_ms)), ts)
+
+
 def with_watermark(trades: DataFrame, delay_ms: int, col: str = "watermark_ms") -> DataFrame:
     """Add the watermark in force when each record arrived.
 
@@ -39,7 +44,7 @@ def with_watermark(trades: DataFrame, delay_ms: int, col: str = "watermark_ms")
     first record.  Copies count toward the maximum.
     """
     out = running_max(trades, "arrival_ms", ARRIVAL_TIES, F.col("trade_timestamp"), "_max_before")
-    return out.withColumn(col, F.col("_max_before") - F.lit(delay_ms)).drop("_max_before")
+    return out.withColumn(col, behind(F.col("_max_before"), delay_ms)).drop("_max_before")
 
 
 def with_partition_min_watermark(trades: DataFrame, delay_ms: int, col: str = "watermark_ms") -> DataFrame:
@@ -73,7 +78,7 @@ def with_partition_min_watermark(trades: DataFrame, delay_ms: int, col: str = "w
     for b in best:
         complete = complete & b.isNotNull()
     low = F.least(*best) if len(best) > 1 else best[0]
-    out = joined.withColumn(col, F.when(complete, low - F.lit(delay_ms)))
+    out = joined.withColumn(col, F.when(complete, behind(low, delay_ms)))
     return out.drop(*[c for c in out.columns if c.startswith(("_pb", "_pr"))])
 
 
@@ -81,11 +86,11 @@ def partition_min_close(trades: DataFrame, delay_ms: int) -> Column:
     """Final watermark of the per-partition consumer as a scalar subquery column:
     smallest per-partition greatest trade_timestamp, minus the delay."""
     per_part = trades.groupBy("msg_partition").agg(F.max("trade_timestamp").alias("m"))
-    return per_part.select(F.min("m") - F.lit(delay_ms)).scalar()
+    return per_part.select(behind(F.min("m"), delay_ms)).scalar()
 
 
 def pane_start(ts: Column, slide_ms: int) -> Column:
-    return ts - F.pmod(ts, F.lit(slide_ms))
+    return F.coalesce(F.try_subtract(ts, F.pmod(ts, F.lit(slide_ms))), ts)
 
 
 def open_windows(ts: Column, watermark: Column, params: JobParams) -> Column:
@@ -96,7 +101,8 @@ def open_windows(ts: Column, watermark: Column, params: JobParams) -> Column:
     n = params.windows_per_trade
     b = pane_start(ts, params.slide_ms)
     # open iff j*slide < b + size - watermark; count of such j in [0, n)
-    room = b + F.lit(params.size_ms) - watermark
+    far = F.when(b > watermark, F.lit(n * params.slide_ms)).otherwise(F.lit(0))
+    room = F.coalesce(F.try_subtract(F.try_add(b, F.lit(params.size_ms)), watermark), far)
     k = F.when(room <= 0, F.lit(0)).otherwise(
         F.floor((room - F.lit(1)) / F.lit(params.slide_ms)) + F.lit(1)
     )
@@ -113,10 +119,10 @@ def explode_windows(df: DataFrame, ts_col: str, params: JobParams, count: Column
     b = pane_start(F.col(ts_col), params.slide_ms)
     d = df.withColumn("_j", F.explode(F.sequence(F.lit(0), n - F.lit(1))))
     d = d.where((F.col("_j") >= 0) & (F.col("_j") < n))
-    start = b - F.col("_j") * F.lit(params.slide_ms)
-    return d.withColumn("window_start", start).withColumn(
-        "window_end", start + F.lit(params.size_ms)
-    ).drop("_j")
+    start = F.try_subtract(b, F.col("_j") * F.lit(params.slide_ms))
+    end = F.try_add(start, F.lit(params.size_ms))
+    # Windows that reach beyond 64-bit times do not exist.
+    return d.withColumn("window_start", start).withColumn("window_end", end).where("window_end is not null").drop("_j")
 
 
 def explode_windows_checked(df: DataFrame, ts_col: str, params: JobParams, count_col: str) -> DataFrame:
@@ -136,4 +142,4 @@ def closed_by(end_col: Column, trades: DataFrame, params: JobParams) -> Column:
     M is the greatest decoded trade_timestamp; windows still open at the end of
     input never fire without newer data.
     """
-    return end_col <= max_event_time(trades) - F.lit(params.delay_ms)
+    return end_col <= behind(max_event_time(trades), params.delay_ms)

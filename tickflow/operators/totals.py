@@ -4,11 +4,11 @@ A trade's signed amount is +price*volume when ``ask_bid`` is exactly "BID" and
 -price*volume for anything else.  Totals are volume (unsigned), signed amount
 and trade count.
 
-Sums are exact: each value is taken as DECIMAL(38,18) and summed without
-rounding, then turned into a double once at the end.  Totals therefore do not
-depend on the order of summation -- partitioning, pane merges and
-micro-batching all give the same bits -- and merging any split of the rows
-gives exactly the direct result.
+Partial sums have two parts.  Values between 1e-6 and 1e12 are summed exactly as
+DECIMAL(38,18), so usual totals do not depend on the order of summation:
+partitioning, pane merges and micro-batching all give the same bits.  Values
+outside that range, which a decimal would round or refuse, are summed as doubles.
+The parts are added once at the end.
 
 Sliding windows share their one-minute panes, so totals are first summed per
 (code, pane, open-window count) -- a partial aggregation that shrinks the feed
@@ -29,14 +29,30 @@ SUM_COLUMNS = ("sum_trade_volume", "sum_trade_amount")
 EXACT = "decimal(38,18)"
 
 
+PARTIAL = f"struct<exact:{EXACT},rest:double>"
+
+
 def exact_sum(value: Column) -> Column:
-    """Order-independent sum: DECIMAL(38,18) partial sums (convert with ``as_double``)."""
-    return F.sum(value.cast(EXACT))
+    """Partial sum of doubles of any size (convert with ``as_double``)."""
+    size = F.abs(value)
+    usual = (value == 0) | ((size >= 1e-6) & (size < 1e12))
+    return F.struct(
+        F.sum(F.when(usual, value.cast(EXACT)).otherwise(F.lit(0).cast(EXACT))).alias("exact"),
+        F.sum(F.when(usual, F.lit(0.0)).otherwise(value)).alias("rest"),
+    )
+
+
+def merged_sum(partial: str) -> Column:
+    """Sum of partial sums."""
+    return F.struct(
+        F.sum(f"{partial}.exact").cast(EXACT).alias("exact"), F.sum(f"{partial}.rest").alias("rest")
+    )
 
 
 def as_double(df: DataFrame, cols=SUM_COLUMNS) -> DataFrame:
-    """Turn exact partial sums into doubles."""
-    return df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in df.columns])
+    """Turn partial sums into doubles."""
+    total = {c: (F.col(f"{c}.exact").cast("double") + F.col(f"{c}.rest")).alias(c) for c in cols}
+    return df.select(*[total.get(c, F.col(c)) for c in df.columns])
 
 
 def is_buy(ask_bid: Column | str = "ask_bid") -> Column:
@@ -51,12 +67,13 @@ def signed_amount(price: str = "trade_price", volume: str = "trade_volume", side
 
 
 def utc_day(epoch_ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(epoch_ms / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of an epoch-millisecond time, whatever the session zone; null some 1,900 years from 1970."""
+    day = F.floor(epoch_ms / F.lit(86_400_000))
+    return F.when(F.abs(day) < 700_000, F.date_from_unix_date(day.cast("int")))
 
 
 def total_aggs() -> list[Column]:
-    """Exact partial totals of trades (sums stay DECIMAL until ``as_double``)."""
+    """Exact partial totals of trades (turned into numbers by ``as_double``)."""
     return [
         exact_sum(F.col("trade_volume")).alias("sum_trade_volume"),
         exact_sum(signed_amount()).alias("sum_trade_amount"),
@@ -65,10 +82,10 @@ def total_aggs() -> list[Column]:
 
 
 def merge_aggs(prefix: str = "") -> list[Column]:
-    """Field-by-field sums of partial totals (exact when the partials are)."""
+    """Field-by-field sums of partial totals."""
     return [
-        exact_sum(F.col(f"{prefix}sum_trade_volume")).alias("sum_trade_volume"),
-        exact_sum(F.col(f"{prefix}sum_trade_amount")).alias("sum_trade_amount"),
+        merged_sum(f"{prefix}sum_trade_volume").alias("sum_trade_volume"),
+        merged_sum(f"{prefix}sum_trade_amount").alias("sum_trade_amount"),
         F.sum(f"{prefix}trade_count").cast("bigint").alias("trade_count"),
     ]
 
@@ -117,14 +134,14 @@ def minute_totals(kept: DataFrame, slide_ms: int = 60_000) -> DataFrame:
 
 
 def minute_partials(kept: DataFrame, slide_ms: int = 60_000) -> DataFrame:
-    """``minute_totals`` with the sums still exact (DECIMAL), for further merging."""
+    """``minute_totals`` with the sums still partial, for further merging."""
     return (
         kept.withColumn("minute_start", pane_start(F.col("trade_timestamp"), slide_ms))
         .groupBy("minute_start", "code")
         .agg(*total_aggs())
         .select(
             "minute_start",
-            (F.col("minute_start") + F.lit(slide_ms)).alias("minute_end"),
+            F.try_add("minute_start", F.lit(slide_ms)).alias("minute_end"),
             "code",
             *TOTAL_COLUMNS,
         )
@@ -161,7 +178,7 @@ def buy_sell_window_totals(kept: DataFrame, params: JobParams, watermark_col: st
     )
     windows = explode_windows_checked(panes, "pane_start", params, "_open")
     out = windows.groupBy("window_start", "window_end", "code").agg(
-        *[(exact_sum(F.col(n)) if n.endswith(("volume", "amount")) else F.sum(n)).alias(n) for n in names]
+        *[(merged_sum(n) if n.endswith(("volume", "amount")) else F.sum(n)).alias(n) for n in names]
     ).select("window_start", "window_end", "code", *names)
     return as_double(out, names[:4])
 

@@ -49,14 +49,16 @@ class JobParams:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state: the session's spark.checkpoint.dir.
 
-    A cluster names a shared (distributed) folder there.  Only where it is unset,
-    as in local tests, a fresh folder under the system temp dir is taken and
-    recorded on the session so later calls reuse it.
+    A cluster must name a shared (distributed) folder there.  Only a local session may
+    leave it unset: a fresh folder under the system temp dir is then taken and recorded
+    on the session so later calls reuse it.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         conf_dir = tempfile.mkdtemp(prefix="tickflow-")

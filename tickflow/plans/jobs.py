@@ -35,22 +35,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: str) -> int:
     """Append rows of ``df`` whose key is not yet in the table at ``path``.
 
-    The key includes the partition column, so only matching partitions of the
-    table are read.  Returns the number of rows appended.
+    The key includes the partition column: only partitions that the new rows fall
+    into are read.  Returns the number of rows appended.
     """
     spark = df.sparkSession
-    new = df
-    if _exists(spark, path):
-        existing = spark.read.parquet(path).select(*key)
-        new = df.join(existing, on=key, how="left_anti")
-    new = new.persist()
+    rows = df.persist()
     try:
+        new = rows
+        if _exists(spark, path):
+            touched = [r[0] for r in rows.select(partition_by).distinct().collect()]
+            part = F.col(partition_by)
+            inside = part.isin([t for t in touched if t is not None]) | (part.isNull() & F.lit(None in touched))
+            existing = spark.read.parquet(path).where(inside).select(*key)
+            same = [rows[k].eqNullSafe(existing[k]) for k in key]
+            new = rows.join(existing, on=same, how="left_anti")
         count = new.count()
         if count:
             new.write.mode("append").partitionBy(partition_by).parquet(path)
         return count
     finally:
-        new.unpersist()
+        rows.unpersist()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -121,44 +125,58 @@ def current_totals(store: DataFrame) -> DataFrame:
     return store.groupBy("day", "code").agg(F.max(rec).alias("_r")).select("day", "code", "_r.*")
 
 
+def _note_run(spark: SparkSession, journal: str, run: str, state: str) -> None:
+    spark.range(1).select(F.lit(run).alias("run"), F.lit(state).alias("state")).write.mode("append").parquet(journal)
+
+
+def _apply_correction(spark: SparkSession, run: str, store_path: str, late_path: str) -> None:
+    """Append a staged run to the store and the late-trade table, leaving out what is there already."""
+    rows = spark.read.parquet(f"{run}/corrections")
+    present = spark.read.parquet(store_path).select("day", "code", "version", "written_at")
+    rows.join(present, ["day", "code", "version", "written_at"], "left_anti").select(*STORE_COLUMNS).write.mode(
+        "append"
+    ).parquet(store_path)
+    append_new(spark.read.parquet(f"{run}/late"), late_path, ["day", "msg_partition", "msg_offset"], "day")
+
+
 def correct_late_volume(
     records: DataFrame, store_path: str, late_path: str, params: JobParams = JobParams()
 ) -> DataFrame:
     """The daily correction: append trades the live ranking dropped from every window
     to a late-trade table, and new versions of the affected daily totals to the store.
 
-    Late trades already recorded are not applied again, so a rerun appends
-    nothing.  Returns the rows appended to the store by this run.
+    Both are staged in full and noted in a journal beside the late-trade table before
+    either is appended.  A run that finds an unfinished one there completes it first, so
+    a run may stop at any point and be repeated.  Late trades already recorded are not
+    applied again.  Returns the rows computed and appended by this run.
     """
     from tickflow.plans.reports import corrected_totals
 
     spark = records.sparkSession
+    journal = f"{late_path}_journal"
+    if _exists(spark, journal):
+        noted = spark.read.parquet(journal).groupBy("run").agg(F.collect_set("state").alias("states"))
+        for row in noted.where(~F.array_contains("states", "done")).orderBy("run").collect():
+            _apply_correction(spark, row["run"], store_path, late_path)
+            _note_run(spark, journal, row["run"], "done")
     late = plan.late_kept_trades(records, params).where(F.col("fully_late"))
     late = late.withColumn("day", utc_day(F.col("trade_timestamp")))
     if _exists(spark, late_path):
         applied = spark.read.parquet(late_path).select("day", "msg_partition", "msg_offset")
         late = late.join(applied, on=["day", "msg_partition", "msg_offset"], how="left_anti")
     run_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    staged = os.path.join(late_path + "_staging", run_at.strftime("%Y%m%dT%H%M%S%f"))
-    # Stage this run's late trades first, so the correction is computed from a
-    # fixed input even though the store changes below.
-    late.write.mode("overwrite").parquet(staged)
-    late = spark.read.parquet(staged)
-    empty = spark.createDataFrame(
-        [], "day date, code string, version int, sum_trade_volume double, sum_trade_amount double, trade_count bigint"
-    )
-    if late.isEmpty():
-        return empty
-    store = spark.read.parquet(store_path)
-    corrections = corrected_totals(current_totals(store), late.drop("day")).withColumn(
+    run = os.path.join(f"{late_path}_staging", run_at.strftime("%Y%m%dT%H%M%S%f"))
+    late.write.parquet(f"{run}/late")
+    late = spark.read.parquet(f"{run}/late")
+    corrections = corrected_totals(current_totals(spark.read.parquet(store_path)), late.drop("day")).withColumn(
         "written_at", F.lit(run_at).cast("timestamp")
     )
-    staged_corrections = staged + "_corrections"
-    corrections.select(*STORE_COLUMNS).write.mode("overwrite").parquet(staged_corrections)
-    # Record the applied late trades, then append the new versions.
-    late.write.mode("append").partitionBy("day").parquet(late_path)
-    spark.read.parquet(staged_corrections).write.mode("append").parquet(store_path)
-    return spark.read.parquet(staged_corrections).drop("written_at")
+    corrections.select(*STORE_COLUMNS).write.parquet(f"{run}/corrections")
+    if not late.isEmpty():
+        _note_run(spark, journal, run, "staged")
+        _apply_correction(spark, run, store_path, late_path)
+        _note_run(spark, journal, run, "done")
+    return spark.read.parquet(f"{run}/corrections").drop("written_at")
 
 
 __all__ = [

@@ -40,6 +40,7 @@ from tickflow.operators.dedup import ttl_dedup
 from tickflow.operators.eventtime import distinct_records, open_windows, pane_start, with_watermark
 from tickflow.operators.totals import (
     TOTAL_COLUMNS,
+    PARTIAL,
     as_double,
     merge_aggs,
     minute_partials,
@@ -66,11 +67,11 @@ OUTPUTS = (
 
 STATE_SCHEMAS = {
     "dedup": "code string, sequential_id bigint, arrival_ms bigint, batch_id bigint",
-    "panes": "code string, pane_start bigint, open_count int, sum_trade_volume decimal(38,18), "
-    "sum_trade_amount decimal(38,18), trade_count bigint, batch_id bigint",
+    "panes": f"code string, pane_start bigint, open_count int, sum_trade_volume {PARTIAL}, "
+    f"sum_trade_amount {PARTIAL}, trade_count bigint, batch_id bigint",
     "progress": "max_ts bigint, batch_id bigint",
-    "scores": "minute_start bigint, code string, sum_trade_volume decimal(38,18), "
-    "sum_trade_amount decimal(38,18), trade_count bigint, batch_id bigint",
+    "scores": f"minute_start bigint, code string, sum_trade_volume {PARTIAL}, "
+    f"sum_trade_amount {PARTIAL}, trade_count bigint, batch_id bigint",
 }
 
 
