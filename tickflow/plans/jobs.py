@@ -1,9 +1,8 @@
 """Batch jobs that write tables: trade landing, ranking history, late correction.
 
 Each job is idempotent: running it again over the same input leaves its tables
-unchanged.  Appends go through an anti-join on the table's key, restricted to
-the partitions the new rows fall in (dynamic partition pruning reads only
-those), so a rerun or an overlapping batch adds nothing.
+unchanged.  Appends go through an anti-join on the table's key, which reads only the
+days that the new rows fall in, so a rerun or an overlapping batch adds nothing.
 """
 
 from __future__ import annotations

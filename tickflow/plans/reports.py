@@ -2,7 +2,8 @@
 
 Each function takes a SparkSession and the folder holding the tables
 (``trade_messages``, ``ranking_posts``, ``daily_totals`` as Parquet) and
-returns a lazy DataFrame.  Defaults are the live job's: 5-minute windows
+returns a DataFrame; reports that read a result several times write it to the
+checkpoint folder while they are built.  Defaults are the live job's: 5-minute windows
 sliding by 1 minute, 5 s watermark delay, 10-minute dedup retention, top 20.
 """
 
@@ -101,7 +102,7 @@ def first_trade_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Trades kept by the 10-minute retention dedup on arrival time."""
-    return plan.kept_trades(trade_records(spark, folder), DEFAULT).select(*TRADE_COLUMNS)
+    return plan.retained_trades(trade_records(spark, folder), DEFAULT).select(*TRADE_COLUMNS)
 
 
 def copies_removed(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +209,7 @@ def merged_partial_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def minute_trade_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per (minute, code) tumbling totals of all kept trades, late ones included."""
-    kept = plan.kept_trades(trade_records(spark, folder), DEFAULT)
+    kept = plan.retained_trades(trade_records(spark, folder), DEFAULT)
     return minute_totals(kept)
 
 
@@ -219,7 +220,7 @@ def pane_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_trade_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per (UTC day, code) totals of all kept trades, late ones included."""
-    return day_totals(plan.kept_trades(trade_records(spark, folder), DEFAULT))
+    return day_totals(plan.retained_trades(trade_records(spark, folder), DEFAULT))
 
 
 def provisional_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Batch plans over the raw trade records: decode -> watermark -> dedup -> windows -> ranking.
 
 Every function takes DataFrames (raw records or intermediate results) and
-returns a lazy DataFrame; nothing is collected to the driver.  The same
+returns a DataFrame; nothing is collected to the driver.  The same
 functions serve backfills over an archived feed and, per micro-batch, the
 streaming jobs.
 """
@@ -73,6 +73,11 @@ def kept_trades(records: DataFrame, params: JobParams) -> DataFrame:
     return ttl_dedup(watermarked_trades(records, params), params.ttl_ms)
 
 
+def retained_trades(records: DataFrame, params: JobParams) -> DataFrame:
+    """``kept_trades`` without the watermark, for totals in which late trades count."""
+    return ttl_dedup(decoded_trades(records), params.ttl_ms)
+
+
 def first_copies(records: DataFrame) -> DataFrame:
     return first_arrivals(decoded_trades(records))
 
@@ -265,7 +270,7 @@ def pane_totals(records: DataFrame, params: JobParams) -> DataFrame:
     """Sliding totals of all kept trades built from one-minute panes (no lateness rule)."""
     from tickflow.operators.totals import minute_partials
 
-    minutes = minute_partials(kept_trades(records, params), params.slide_ms)
+    minutes = minute_partials(retained_trades(records, params), params.slide_ms)
     return rollup_panes(minutes.withColumnRenamed("minute_start", "pane_start"), params)
 
 
