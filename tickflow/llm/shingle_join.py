@@ -6,7 +6,7 @@ distinct shingles.  The join returns the classes that links form, not all pairs:
 1. Documents with equal sets collapse into one representative.
 2. Each set offers its first shingles, rare ones first, as keys.  Sets that link agree on
    one of them: surely for sets whose whole prefix (the part that cannot be all
-   different) fits into ``KEYS``, otherwise but for a chance of at most
+   different) fits into ``KEYS``, otherwise but for a chance of about
    ``(1 - percent/100) ** KEYS`` (2e-10 at 75 percent).
 3. Within a key, a signature tree drops pairs that cannot link.  What is left joins sets
    into clusters, and every true link lies within one cluster.
