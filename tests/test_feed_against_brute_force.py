@@ -55,6 +55,8 @@ def test_decode_matches(spark, feed):
         counts[reason] = counts.get(reason, 0) + 1
     got_counts = {r.reason: r.rejected for r in reports.reject_counts(spark, folder).collect()}
     assert got_counts == counts
+    bad = reports.malformed_records(spark, folder).collect()
+    assert len(bad) == len(rejects) == len({(r.msg_partition, r.msg_offset) for r in bad})
 
 
 def test_watermark_matches(spark, feed):

@@ -47,20 +47,21 @@ def decoded_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records the decoder rejects, raw bytes unchanged (the quarantine)."""
-    parsed = parse_records(plan.records_once(trade_records(spark, folder)))
-    return parsed.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "msg_ts", "value")
+    bad = parse_records(trade_records(spark, folder)).where(F.col("reason").isNotNull())
+    return plan.records_once(bad).select("msg_partition", "msg_offset", "msg_ts", "value")
 
 
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per reason (first reason that applies)."""
-    parsed = parse_records(plan.records_once(trade_records(spark, folder)), keep_value=False)
-    return parsed.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
+    bad = parse_records(trade_records(spark, folder), keep_value=False).where(F.col("reason").isNotNull())
+    return plan.records_once(bad).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
 def coerced_records(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted records where at least one of the six values had the wrong JSON type."""
-    parsed = parse_records(plan.records_once(trade_records(spark, folder)), with_coercions=True, keep_value=False)
-    return parsed.where(F.col("reason").isNull() & (F.col("coerced_fields") > 0)).select(
+    parsed = parse_records(trade_records(spark, folder), with_coercions=True, keep_value=False)
+    coerced = parsed.where(F.col("reason").isNull() & (F.col("coerced_fields") > 0))
+    return plan.records_once(coerced).select(
         "msg_partition",
         "msg_offset",
         "code",
