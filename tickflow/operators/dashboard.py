@@ -7,7 +7,7 @@ the state after a post is decided by the last *accepted* post at or before it.
 
 ``accepted_posts`` parses each body once (VARIANT) and derives the state that
 post creates; ``states_after_posts`` finds, for every post, the last accepted
-post at or before it with a skew-safe running maximum over receive order.
+post before it with a skew-safe running maximum over receive order.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.prefix import running_max
+from tickflow.params import materialize
 
 ENTRY_TYPE = (
     "array<struct<rank:int,code:string,volume:double,amount:double,metric:double,count:bigint,window_end:bigint>>"
@@ -135,34 +136,32 @@ def latest_state(posts: DataFrame) -> DataFrame:
 
 def states_after_posts(posts: DataFrame) -> DataFrame:
     """Per post: accepted, window_end and entry_count after it, and went_back
-    (window_end after smaller than before)."""
-    states = post_states(parse_posts(posts))
-    key = F.when(F.col("accepted"), F.struct("order_ms", "post_id"))
-    d = running_max(states, "order_ms", ["post_id"], key, "_last_incl", inclusive=True)
-    d = running_max(d, "order_ms", ["post_id"], key, "_last_excl", inclusive=False)
-    lookup = states.where(F.col("accepted")).select(
-        F.struct("order_ms", "post_id").alias("_k"),
-        F.col("window_end").alias("_we"),
-        F.size("entries").alias("_n"),
+    (window_end after smaller than before).
+
+    The last accepted post before each one travels, with the values it sets, inside one
+    running maximum over receive order.
+    """
+    states = materialize(
+        post_states(parse_posts(posts)).select(
+            "order_ms", "post_id", "accepted", "window_end", F.size("entries").alias("entry_count")
+        )
     )
-    after = lookup.select(F.col("_k").alias("_last_incl"), F.col("_we").alias("_we_after"), F.col("_n").alias("_n_after"))
-    before = lookup.select(F.col("_k").alias("_last_excl"), F.col("_we").alias("_we_before"))
-    d = d.join(after, on="_last_incl", how="left").join(before, on="_last_excl", how="left")
-    we_after = F.coalesce(F.col("_we_after"), F.lit(0).cast("bigint"))
-    we_before = F.coalesce(F.col("_we_before"), F.lit(0).cast("bigint"))
+    state = F.struct("order_ms", "post_id", "window_end", "entry_count")
+    d = running_max(states, "order_ms", ["post_id"], F.when(F.col("accepted"), state), "_before")
+    end_before = F.coalesce("_before.window_end", F.lit(0))
+    end = F.when(F.col("accepted"), F.coalesce("window_end", F.lit(0))).otherwise(end_before)
+    count = F.when(F.col("accepted"), F.col("entry_count")).otherwise(F.coalesce("_before.entry_count", F.lit(0)))
     return d.select(
         "post_id",
         "accepted",
-        we_after.alias("window_end"),
-        F.coalesce(F.col("_n_after"), F.lit(0)).cast("int").alias("entry_count"),
-        (we_after < we_before).alias("went_back"),
+        end.cast("bigint").alias("window_end"),
+        count.cast("int").alias("entry_count"),
+        (end < end_before).alias("went_back"),
     )
 
 
-def validate_posts(posts: DataFrame) -> DataFrame:
-    """Per post: status (first failing check, or "ok") and repeated (same body
-    byte for byte received earlier)."""
-    p = parse_posts(posts)
+def post_status() -> Column:
+    """First failing check of a parsed post, or "ok"."""
     v = F.col("_v")
     ents = _field(v, "entries")
 
@@ -179,19 +178,51 @@ def validate_posts(posts: DataFrame) -> DataFrame:
             ok = ok & n
         return (_kind(e) == "object") & ok
 
-    status = (
+    return (
         F.when(v.isNull(), F.lit("not_json"))
         .when(~F.col("is_object"), F.lit("not_object"))
         .when(~(integer("windowStart") & integer("windowEnd")), F.lit("bad_window"))
         .when((_kind(ents) != "array") | ~F.forall(arr, entry_ok), F.lit("bad_entries"))
         .otherwise(F.lit("ok"))
     )
+
+
+def validate_posts(posts: DataFrame) -> DataFrame:
+    """Per post: status (first failing check, or "ok") and repeated (same body
+    byte for byte received earlier)."""
+    p = parse_posts(posts)
     # First receipt of each body: a partial aggregation, so a body retried many
     # times is never gathered into one task.
     first = p.groupBy("body").agg(F.min(F.struct("order_ms", "post_id")).alias("_first"))
-    checked = p.select("post_id", "order_ms", "body", status.alias("status")).join(first, on="body", how="left")
+    checked = p.select("post_id", "order_ms", "body", post_status().alias("status")).join(first, on="body", how="left")
     return checked.select(
         "post_id",
         "status",
         (F.struct("order_ms", "post_id") > F.col("_first")).alias("repeated"),
     )
+
+
+def delivered_rankings(posts: DataFrame) -> DataFrame:
+    """Per window with well-formed posts: how many, the first receipt, and the
+    (rank, code) pairs that the last one lists."""
+    entries = F.try_variant_get(_field(F.col("_v"), "entries"), "$", "array<variant>")
+    pairs = F.transform(
+        entries,
+        lambda e: F.struct(
+            F.try_variant_get(e, "$.rank", "double").alias("rank"), F.try_variant_get(e, "$.code", "string").alias("code")
+        ),
+    )
+    return (
+        parse_posts(posts)
+        .where(post_status() == "ok")
+        .select(
+            F.try_variant_get("_v", "$.windowStart", "bigint").alias("window_start"),
+            F.try_variant_get("_v", "$.windowEnd", "bigint").alias("window_end"),
+            "received_at",
+            F.struct("received_at", "post_id", pairs.alias("pairs")).alias("_post"),
+        )
+        .where("window_start is not null and window_end is not null")
+        .groupBy("window_start", "window_end")
+        .agg(F.count("*").alias("posts"), F.min("received_at").alias("first_received_at"), F.max("_post").alias("_last"))
+        .select("window_start", "window_end", "posts", "first_received_at", F.col("_last.pairs").alias("received"))
+    )

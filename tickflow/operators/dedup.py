@@ -9,16 +9,18 @@ Arrival order is (arrival_ms, msg_partition, msg_offset).  Two rules:
   dropped here.
 
 Both start with a partial aggregation on (code, sequential_id, arrival_ms) that
-keeps the first record of each arrival millisecond.  Exact repeats of a record,
-and copies that arrive in the same millisecond, collapse before any shuffle of
-whole groups; a hot group of copies shrinks to at most one row per millisecond
-of its arrival span.  The retention fold then walks each key's distinct arrival
-times (a JVM-side ``aggregate`` over the sorted array).
+keeps the first record of each arrival millisecond, so exact repeats and copies of
+the same millisecond collapse early.  The retention rule then keeps each key's first
+copy and walks, in arrival order, only copies that came a full retention later.  The
+walk remembers one kept arrival, however many copies a key has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ("code", "sequential_id")
@@ -26,56 +28,60 @@ ORDER = ("arrival_ms", "msg_partition", "msg_offset")
 
 
 def _first_per_arrival(trades: DataFrame, key=KEY) -> DataFrame:
-    """One row per (key, arrival_ms): the record first in arrival order.
+    """One row per (key, arrival_ms) with the record first in arrival order as struct ``_r``.
 
     The struct's leading fields (msg_partition, msg_offset) make ``min`` pick the
     first record; any further columns ride along in the struct.
     """
     payload = [c for c in trades.columns if c not in (*key, "arrival_ms", "msg_partition", "msg_offset")]
-    rec = F.struct("msg_partition", "msg_offset", *payload)
-    return (
-        trades.groupBy(*key, "arrival_ms")
-        .agg(F.min(rec).alias("_r"))
-        .select(*key, "arrival_ms", "_r.*")
-    )
+    return trades.groupBy(*key, "arrival_ms").agg(F.min(F.struct("msg_partition", "msg_offset", *payload)).alias("_r"))
 
 
 def first_arrivals(trades: DataFrame, key=KEY) -> DataFrame:
     """The first copy of each (code, sequential_id) in arrival order; columns kept."""
-    cols = trades.columns
-    per_ms = _first_per_arrival(trades, key)
-    payload = [c for c in per_ms.columns if c not in (*key, "arrival_ms", "msg_partition", "msg_offset")]
-    rec = F.struct("arrival_ms", "msg_partition", "msg_offset", *payload)
-    return per_ms.groupBy(*key).agg(F.min(rec).alias("_r")).select(*key, "_r.*").select(*cols)
+    first = _first_per_arrival(trades, key).groupBy(*key).agg(F.min(F.struct("arrival_ms", "_r")).alias("_f"))
+    return first.select(*key, "_f.arrival_ms", "_f._r.*").select(*trades.columns)
+
+
+def _passing(ttl_ms: int, key) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Filter for rows sorted by key and arrival: those a full retention after the last kept one."""
 
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, kept_at = None, 0
+        for batch in batches:
+            names = (*key, "_first", "arrival_ms")
+            passes = []
+            for *row_key, first, arrival in zip(*(batch.column(n).to_pylist() for n in names)):
+                if row_key != current:
+                    current, kept_at = row_key, first
+                passes.append(arrival >= kept_at + ttl_ms)
+                if passes[-1]:
+                    kept_at = arrival
+            yield batch.filter(pa.array(passes, pa.bool_()))
 
-def _kept_arrivals(per_ms: DataFrame, ttl_ms: int, key) -> DataFrame:
-    """Per key, the kept records (array of structs led by arrival_ms, in order).
+    return walk
 
-    Walks each key's distinct arrival times and keeps those at least ``ttl_ms``
-    after the last kept one.  The array holds one entry per distinct arrival
-    millisecond of the key, so its size is bounded by the key's arrival span.
+
+def _kept(trades: DataFrame, ttl_ms: int, key) -> DataFrame:
+    """Kept copies with ``readmitted``: whether an earlier copy of the key was kept.
+
+    Both parts read the same shuffled rows.
     """
-    payload = [c for c in per_ms.columns if c not in (*key, "arrival_ms")]
-    rec = F.struct("arrival_ms", *payload)
-    return per_ms.groupBy(*key).agg(F.array_sort(F.collect_list(rec)).alias("_recs")).select(
-        *key,
-        F.aggregate(
-            F.slice("_recs", F.lit(2), F.greatest(F.size("_recs") - F.lit(1), F.lit(0))),
-            F.array(F.element_at("_recs", 1)),
-            lambda acc, r: F.when(
-                r["arrival_ms"] >= F.element_at(acc, -1)["arrival_ms"] + F.lit(ttl_ms),
-                F.concat(acc, F.array(r)),
-            ).otherwise(acc),
-        ).alias("_kept"),
+    copies = Window.partitionBy(*key).orderBy("arrival_ms")
+    seen = _first_per_arrival(trades, key).withColumn("_first", F.first("arrival_ms").over(copies))
+    later = seen.where(F.col("arrival_ms") >= F.col("_first") + F.lit(ttl_ms))
+    readmitted = later.repartition(*key).sortWithinPartitions(*key, "arrival_ms").mapInArrow(_passing(ttl_ms, key), later.schema)
+    first = seen.where(F.col("arrival_ms") == F.col("_first"))
+    return (
+        first.withColumn("readmitted", F.lit(False))
+        .unionByName(readmitted.withColumn("readmitted", F.lit(True)))
+        .select(*key, "arrival_ms", "_r.*", "readmitted")
     )
 
 
 def ttl_dedup(trades: DataFrame, ttl_ms: int, key=KEY) -> DataFrame:
     """Trades kept by the retention rule, one row each, columns kept."""
-    cols = trades.columns
-    kept = _kept_arrivals(_first_per_arrival(trades, key), ttl_ms, key)
-    return kept.select(*key, F.inline("_kept")).select(*cols)
+    return _kept(trades, ttl_ms, key).select(*trades.columns)
 
 
 def ttl_dedup_flags(trades: DataFrame, ttl_ms: int, key=KEY) -> DataFrame:
@@ -84,17 +90,10 @@ def ttl_dedup_flags(trades: DataFrame, ttl_ms: int, key=KEY) -> DataFrame:
     ``readmitted`` marks a kept copy of a key that was kept before.  Expects one
     row per record (exact repeats removed).
     """
-    cols = trades.columns
-    kept = _kept_arrivals(_first_per_arrival(trades, key), ttl_ms, key).select(
-        *key, F.posexplode("_kept").alias("_kept_idx", "_r")
-    ).select(
-        *key,
-        F.col("_r.msg_partition").alias("msg_partition"),
-        F.col("_r.msg_offset").alias("msg_offset"),
-        "_kept_idx",
-    )
-    flagged = trades.join(kept, on=[*key, "msg_partition", "msg_offset"], how="left")
-    kept_flag = F.col("_kept_idx").isNotNull()
-    return flagged.select(*cols, kept_flag.alias("kept"), (F.col("_kept_idx") > 0).alias("readmitted")).fillna(
-        {"readmitted": False}
+    kept = _kept(trades, ttl_ms, key).select("msg_partition", "msg_offset", "readmitted")
+    flagged = trades.join(kept, ["msg_partition", "msg_offset"], "left")
+    return flagged.select(
+        *trades.columns,
+        F.col("readmitted").isNotNull().alias("kept"),
+        F.coalesce("readmitted", F.lit(False)).alias("readmitted"),
     )
