@@ -17,12 +17,17 @@ walk remembers one kept arrival, however many copies a key has.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Executors get the walk with the job and need no install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEY = ("code", "sequential_id")
 ORDER = ("arrival_ms", "msg_partition", "msg_offset")
 

@@ -128,6 +128,28 @@ def rollup_panes(panes: DataFrame, params: JobParams, open_col: str | None = Non
     return as_double(out.select("window_start", "window_end", "code", *TOTAL_COLUMNS))
 
 
+def due_partials(kept: DataFrame, params: JobParams) -> DataFrame:
+    """Partial totals of trades for rankings published by the arrival clock.
+
+    A ranking published at T, a multiple of the slide, counts trades that arrived before T
+    with an event time in [T - size, T).  Trades are summed per (code, first_due, last_due),
+    the first and last such T; trades that arrive too late for any are left out.
+    """
+    ts = F.col("trade_timestamp")
+    first = F.try_add(pane_start(F.greatest(ts, F.col("arrival_ms")), params.slide_ms), F.lit(params.slide_ms))
+    last = pane_start(F.try_add(ts, F.lit(params.size_ms)), params.slide_ms)
+    due = kept.withColumn("first_due", first).withColumn("last_due", last).where("first_due <= last_due")
+    return due.groupBy("code", "first_due", "last_due").agg(*total_aggs())
+
+
+def due_totals(partials: DataFrame, params: JobParams) -> DataFrame:
+    """Per (publication time, code) totals from ``due_partials``."""
+    times = F.sequence("first_due", "last_due", F.lit(params.slide_ms))
+    due = partials.withColumn("window_end", F.explode(times)).groupBy("window_end", "code").agg(*merge_aggs())
+    start = (F.col("window_end") - F.lit(params.size_ms)).alias("window_start")
+    return as_double(due.select(start, "window_end", "code", *TOTAL_COLUMNS))
+
+
 def minute_totals(kept: DataFrame, slide_ms: int = 60_000) -> DataFrame:
     """Per (minute, code) tumbling totals: minute_start, minute_end, code, totals."""
     return minute_partials(kept, slide_ms).transform(as_double)

@@ -20,8 +20,16 @@ from tickflow.plans import trades as plan
 from tickflow.sources.stream import RECORD_SCHEMA
 
 TRADE_TABLE_COLUMNS = (*TRADE_COLUMNS, "day")
+TRADE_TABLE_SCHEMA = (
+    "code string, trade_price double, trade_volume double, trade_timestamp bigint, ask_bid string, "
+    "sequential_id bigint, msg_partition int, msg_offset bigint, arrival_ms bigint, day date"
+)
 QUARANTINE_COLUMNS = ("msg_partition", "msg_offset", "msg_ts", "value", "arrival_day")
 HISTORY_COLUMNS = ("day", *plan.RANKING_COLUMNS)
+HISTORY_SCHEMA = (
+    "window_start bigint, window_end bigint, position int, rank int, code string, sum_trade_volume double, "
+    "sum_trade_amount double, metric double, trade_count bigint, day date"
+)
 STORE_COLUMNS = ("day", "code", "version", "sum_trade_volume", "sum_trade_amount", "trade_count", "written_at")
 
 
@@ -176,15 +184,3 @@ def correct_late_volume(
         _apply_correction(spark, run, store_path, late_path)
         _note_run(spark, journal, run, "done")
     return spark.read.parquet(f"{run}/corrections").drop("written_at")
-
-
-__all__ = [
-    "HISTORY_COLUMNS",
-    "append_history",
-    "append_new",
-    "correct_late_volume",
-    "current_totals",
-    "history_lookup",
-    "land_trades",
-    "read_records",
-]

@@ -4,17 +4,25 @@ changes nothing, and returns what the tables hold afterwards."""
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.params import JobParams, new_work_dir
+from tickflow.functions.decode import TRADE_COLUMNS, parse_records
+from tickflow.operators.dashboard import validate_posts
+from tickflow.operators.eventtime import with_watermark
+from tickflow.operators.totals import utc_day
+from tickflow.params import JobParams, materialize, new_work_dir
 from tickflow.plans import jobs
 from tickflow.plans import trades as plan
+from tickflow.plans.monitoring import candles, daily_leaders
 from tickflow.plans.streams import run_trade_job
-from tickflow.sources.tables import daily_totals, table_path
+from tickflow.sources.tables import daily_totals, ranking_posts, table_path
+
+log = logging.getLogger(__name__)
 
 HISTORY_FROM = datetime(2026, 6, 21, 23, 0, tzinfo=timezone.utc)
 HISTORY_TO = datetime(2026, 6, 22, 1, 0, tzinfo=timezone.utc)
@@ -35,13 +43,76 @@ def landed_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aligned_ranking_job(spark: SparkSession, folder: str, params: JobParams = JobParams()) -> DataFrame:
-    """The designed job as a batch backfill: raw records (fixed schema) to a rankings
-    table, rejected records to a quarantine.  Returns the rankings table."""
+    """The designed job as a batch backfill: raw records (fixed schema) to a trade table
+    and from there to a rankings table, rejected records to a quarantine.  Returns the
+    rankings table."""
     work = new_work_dir(spark, "aligned-job")
+    trades, rankings = os.path.join(work, "trades"), os.path.join(work, "rankings")
+    jobs.land_trades(_records(spark, folder), trades, os.path.join(work, "quarantine"))
+    landed = spark.read.schema(jobs.TRADE_TABLE_SCHEMA).parquet(trades).select(*TRADE_COLUMNS)
+    watermarked = materialize(with_watermark(landed, params.delay_ms))
+    plan.rank_watermarked(watermarked, params).write.parquet(rankings)
+    return spark.read.parquet(rankings)
+
+
+def rewindowed_ranking_job(spark: SparkSession, folder: str, params: JobParams = JobParams()) -> DataFrame:
+    """The twice-windowed job: raw records (fixed schema) to one text line per ranking,
+    also appended to a text output; rejected records go to a quarantine and their number
+    to the log.  Returns the lines with their windows."""
+    work = new_work_dir(spark, "rewindowed-job")
     records = _records(spark, folder)
-    jobs.land_trades(records, os.path.join(work, "trades"), os.path.join(work, "quarantine"))
-    plan.aligned_ranking(records, params).write.mode("overwrite").parquet(os.path.join(work, "rankings"))
-    return spark.read.parquet(os.path.join(work, "rankings"))
+    quarantine_records(records, os.path.join(work, "quarantine"))
+    lines = materialize(plan.rewindowed_lines(plan.rewindowed_ranking(records, params)))
+    lines.select("line").write.text(os.path.join(work, "lines"))
+    return lines
+
+
+def quarantine_records(records: DataFrame, path: str) -> DataFrame:
+    """Write the records that the decoder rejects, raw bytes unchanged, and log how many."""
+    bad = parse_records(records).where(F.col("reason").isNotNull())
+    plan.records_once(bad).select("msg_partition", "msg_offset", "msg_ts", "value").write.parquet(path)
+    rejected = records.sparkSession.read.parquet(path)
+    log.info("%d records rejected, kept in %s", rejected.count(), path)
+    return rejected
+
+
+def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the feed: records the decoder rejects, raw bytes unchanged."""
+    return quarantine_records(_records(spark, folder), os.path.join(new_work_dir(spark, "rejected"), "quarantine"))
+
+
+def checked_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of each ranking post; posts that fail a check are written to a quarantine in full."""
+    posts = ranking_posts(spark, folder)
+    checks = materialize(validate_posts(posts))
+    bad = posts.join(checks.where("status != 'ok'").select("post_id", "status"), "post_id")
+    bad.write.parquet(os.path.join(new_work_dir(spark, "posts"), "quarantine"))
+    return checks
+
+
+def late_trade_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades that missed a window, written to a side table; returns the table."""
+    path = os.path.join(new_work_dir(spark, "late"), "late_trades")
+    plan.late_kept_trades(_records(spark, folder), JobParams()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def candle_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute price candles appended twice to a day-partitioned table; the second
+    run adds nothing.  Returns the table."""
+    path = os.path.join(new_work_dir(spark, "candles"), "candles")
+    found = materialize(candles(plan.retained_trades(_records(spark, folder), JobParams())))
+    dated = found.withColumn("day", utc_day(F.col("minute_start")))
+    for _ in range(2):
+        jobs.append_new(dated, path, ["day", "minute_start", "code"], "day")
+    return spark.read.schema(dated.schema).parquet(path).drop("day")
+
+
+def ranking_daily_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and market of the ranking history: how often, how high and how long it ranked."""
+    path = os.path.join(new_work_dir(spark, "leaders"), "history")
+    jobs.append_history(plan.aligned_ranking(_records(spark, folder), JobParams()), path)
+    return daily_leaders(spark.read.schema(jobs.HISTORY_SCHEMA).parquet(path))
 
 
 def ranking_history_table(spark: SparkSession, folder: str) -> DataFrame:

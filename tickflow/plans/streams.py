@@ -2,10 +2,10 @@
 
 Each function replays ``trade_messages`` from a table folder as a stream in
 arrival order (one arrival interval per micro-batch), runs the streaming job to
-the end of the input (``availableNow``), and returns what its sink holds.  The
-restart variants stop the query part-way, append the rest of the feed, and start
-it again on the same checkpoint.  Working folders are fresh per call, under the
-session's checkpoint folder.
+the end of the input, and returns what its sink holds.  After each interval the query
+ends and is started again on its checkpoint; the restart variants also replace the job,
+as a new process would.  Working folders are fresh per call, under the session's
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.functions.decode import decode
 from tickflow.params import JobParams, new_work_dir
 from tickflow.plans.trades import RANKING_COLUMNS
-from tickflow.sources.stream import arrival_intervals, replay_stream, spool_for_replay
+from tickflow.sources.stream import replay_stream, skip_backlog, spool_by_arrival
 from tickflow.sources.tables import trade_records
+from tickflow.streaming.clock_dedup import OUTPUT_SCHEMA, clock_dedup
 from tickflow.streaming.trade_job import TradeStreamJob
 
 REPLAY_INTERVAL_MS = 2 * 60 * 60_000
@@ -28,32 +30,32 @@ def run_trade_job(
     folder: str,
     outputs: tuple[str, ...],
     params: JobParams | None = None,
-    stops: int = 0,
+    restarted: bool = False,
     name: str = "trade-stream",
+    interval_ms: int = REPLAY_INTERVAL_MS,
 ) -> TradeStreamJob:
-    """Replay the feed through ``TradeStreamJob``; with ``stops`` > 0 the query is
-    stopped and restarted that many times on the same checkpoint."""
+    """Replay the feed through ``TradeStreamJob``; with ``restarted`` a new job takes over
+    the checkpoint after each interval."""
     work = new_work_dir(spark, name)
     spool = os.path.join(work, "spool")
-    job = TradeStreamJob(
-        out_dir=os.path.join(work, "out"),
-        checkpoint_dir=os.path.join(work, "checkpoint"),
-        params=params or JobParams(),
-        outputs=outputs,
-    )
-    records = trade_records(spark, folder)
-    intervals = arrival_intervals(records, REPLAY_INTERVAL_MS)
-    pieces = max(1, min(stops + 1, len(intervals)))
-    bounds = [round(i * len(intervals) / pieces) for i in range(pieces + 1)]
-    for k in range(pieces):
-        chunk = intervals[bounds[k] : bounds[k + 1]]
-        spool_for_replay(records, spool, REPLAY_INTERVAL_MS, chunk, first_index=bounds[k])
-        query = job.start(replay_stream(spark, spool), available_now=True, query_name=None)
-        query.awaitTermination()
-        query.stop()
+
+    def new_job() -> TradeStreamJob:
+        out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+        return TradeStreamJob(out, checkpoint, params or JobParams(), outputs)
+
+    job = new_job()
+    for _ in spool_by_arrival(trade_records(spark, folder), spool, interval_ms):
+        job = new_job() if restarted else job
+        job.start(replay_stream(spark, spool)).awaitTermination()
     return job
 
 
+def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Append what ``stream`` holds now to a Parquet table, then stop."""
+    writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def stream_source_records(spark: SparkSession, folder: str, starting: str = "earliest") -> DataFrame:
     """The topic read as a stream (replayed archive) into a file sink, read back.
 
@@ -62,55 +64,46 @@ def stream_source_records(spark: SparkSession, folder: str, starting: str = "ear
     """
     work = new_work_dir(spark, "stream-source")
     spool, sink, checkpoint = (os.path.join(work, n) for n in ("spool", "sink", "checkpoint"))
-    spool_for_replay(trade_records(spark, folder), spool, REPLAY_INTERVAL_MS)
-    stream = replay_stream(spark, spool, starting=starting).select("msg_partition", "msg_offset", "msg_ts", "value")
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    from tickflow.sources.stream import RECORD_SCHEMA
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields if f.name != "msg_key")
+    def records() -> DataFrame:
+        return replay_stream(spark, spool).select("msg_partition", "msg_offset", "msg_ts", "value")
+
+    for _ in spool_by_arrival(trade_records(spark, folder), spool, REPLAY_INTERVAL_MS):
+        if starting == "earliest":
+            append_to_table(records(), sink, checkpoint)
+    if starting != "earliest":
+        skip_backlog(records(), checkpoint)
+        append_to_table(records(), sink, checkpoint)
+    schema = "msg_partition int, msg_offset bigint, msg_ts timestamp, value binary"
     return spark.read.schema(schema).parquet(sink).dropDuplicates(["msg_partition", "msg_offset"])
 
 
 def stream_clock_dedup(spark: SparkSession, folder: str, ttl_ms: int = 600_000) -> DataFrame:
     """Trades kept by the processing-clock retention dedup over a replay of the feed."""
-    from tickflow.functions.decode import decode
-    from tickflow.streaming.clock_dedup import clock_dedup
-
     work = new_work_dir(spark, "clock-dedup")
     spool, sink, checkpoint = (os.path.join(work, n) for n in ("spool", "sink", "checkpoint"))
-    spool_for_replay(trade_records(spark, folder), spool, REPLAY_INTERVAL_MS)
-    kept = clock_dedup(decode(replay_stream(spark, spool)), ttl_ms)
     # Pending processing-time timeouts would run empty micro-batches forever;
     # over a finite replay, timeouts are handled with the data batches instead.
     key = "spark.sql.streaming.noDataMicroBatches.enabled"
     old = spark.conf.get(key, None)
     spark.conf.set(key, "false")
     try:
-        query = (
-            kept.writeStream.format("parquet")
-            .option("path", sink)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        for _ in spool_by_arrival(trade_records(spark, folder), spool, REPLAY_INTERVAL_MS):
+            append_to_table(clock_dedup(decode(replay_stream(spark, spool)), ttl_ms), sink, checkpoint)
     finally:
         if old is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
-    query.awaitTermination()
-    from tickflow.streaming.clock_dedup import OUTPUT_SCHEMA
-
     return spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
 
 
+def stream_scheduled_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """A ranking at every full minute of the arrival clock, from the trades received by then."""
+    job = run_trade_job(spark, folder, ("scheduled_rankings",), name="scheduled-ranking")
+    return job.read_output(spark, "scheduled_rankings").select(*RANKING_COLUMNS)
+
+
 def stream_aligned_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Aligned rankings published by the streaming job, each window once."""
     job = run_trade_job(spark, folder, ("rankings",), name="ranking-stream")
@@ -118,8 +111,8 @@ def stream_aligned_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_aligned_ranking_restarted(spark: SparkSession, folder: str) -> DataFrame:
-    """The aligned ranking stream stopped and restarted twice on its checkpoint."""
-    job = run_trade_job(spark, folder, ("rankings",), stops=2, name="ranking-restart")
+    """The aligned ranking stream, taken over by a new job after each interval."""
+    job = run_trade_job(spark, folder, ("rankings",), restarted=True, name="ranking-restart")
     return job.read_output(spark, "rankings").select(*RANKING_COLUMNS)
 
 
@@ -138,8 +131,8 @@ def stream_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Trades kept by the streaming retention dedup (restarted once on its checkpoint)."""
-    job = run_trade_job(spark, folder, ("kept_trades",), stops=1, name="dedup-stream")
+    """Trades kept by the streaming retention dedup (a new job after each interval)."""
+    job = run_trade_job(spark, folder, ("kept_trades",), restarted=True, name="dedup-stream")
     return job.read_output(spark, "kept_trades")
 
 
@@ -162,22 +155,6 @@ def stream_provisional_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landed_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed trade table landed by the stream, stopped and restarted twice."""
-    job = run_trade_job(spark, folder, ("landed_trades", "quarantine"), stops=2, name="landing-stream")
+    """The typed trade table landed by the stream, with a new job after each interval."""
+    job = run_trade_job(spark, folder, ("landed_trades", "quarantine"), restarted=True, name="landing-stream")
     return job.read_output(spark, "landed_trades")
-
-
-__all__ = [
-    "run_trade_job",
-    "stream_clock_dedup",
-    "stream_aligned_ranking",
-    "stream_aligned_ranking_restarted",
-    "stream_dedup",
-    "stream_landed_trades",
-    "stream_late_trades",
-    "stream_provisional_scores",
-    "stream_rewindowed_lines",
-    "stream_source_records",
-    "stream_topic_records",
-    "stream_window_totals",
-]

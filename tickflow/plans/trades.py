@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.decode import TRADE_COLUMNS, decode, parse_records
+from tickflow.functions.decode import TRADE_COLUMNS, decode
 from tickflow.operators.dedup import first_arrivals, ttl_dedup, ttl_dedup_flags
 from tickflow.operators.eventtime import (
     closed_by,
@@ -121,7 +121,11 @@ def aligned_ranking(records: DataFrame, params: JobParams, closed_only: bool = T
 
     With ``closed_only``, only windows the final watermark has closed.
     """
-    trades = watermarked_trades(records, params)
+    return rank_watermarked(watermarked_trades(records, params), params, closed_only)
+
+
+def rank_watermarked(trades: DataFrame, params: JobParams, closed_only: bool = True) -> DataFrame:
+    """``aligned_ranking`` of decoded trades that carry their watermark."""
     totals = with_metric(window_totals(ttl_dedup(trades, params.ttl_ms), params))
     if closed_only:
         totals = totals.where(closed_by(F.col("window_end"), trades, params))
@@ -272,25 +276,3 @@ def pane_totals(records: DataFrame, params: JobParams) -> DataFrame:
 
     minutes = minute_partials(retained_trades(records, params), params.slide_ms)
     return rollup_panes(minutes.withColumnRenamed("minute_start", "pane_start"), params)
-
-
-__all__ = [
-    "RANKING_COLUMNS",
-    "aligned_ranking",
-    "closed_inner_totals",
-    "decoded_trades",
-    "dedup_flags",
-    "first_copies",
-    "flow_totals",
-    "kept_trades",
-    "late_kept_trades",
-    "nested_rankings",
-    "pane_totals",
-    "parse_records",
-    "rank_rewindowed",
-    "records_once",
-    "rewindow",
-    "rewindowed_ranking",
-    "trade_windows",
-    "watermarked_trades",
-]

@@ -7,13 +7,14 @@ from.
 * ``topic_stream``: the live message topic (Kafka), from the earliest or the
   latest offsets.  Offsets are tracked in the query's checkpoint.
 * ``replay_stream``: an archived copy of the topic, replayed in arrival order.
-  ``spool_for_replay`` lays the archive out as one folder per arrival interval,
-  written in order, and the file source reads one folder per micro-batch.
+  ``spool_by_arrival`` appends one arrival interval after another to a folder; after
+  each, the caller lets its query read what is new as one micro-batch.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,46 +58,38 @@ def topic_stream(
     )
 
 
-def arrival_intervals(records: DataFrame, interval_ms: int) -> list[int]:
-    """Sorted arrival interval numbers present in ``records`` (span / interval values)."""
-    arrival = F.floor(F.unix_millis("msg_ts") / F.lit(interval_ms))
-    return sorted(r[0] for r in records.select(arrival.alias("i")).distinct().collect())
+def write_topic(records: DataFrame, options: dict[str, str], connector: str = "kafka") -> None:
+    """Send keyed records (key, value) to a topic; ``options`` name the servers and the topic."""
+    keyed = records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    keyed.write.format(connector).options(**options).mode("append").save()
 
 
-def spool_for_replay(
-    records: DataFrame,
-    spool_dir: str,
-    interval_ms: int = 30 * 60_000,
-    intervals: list[int] | None = None,
-    first_index: int = 0,
-) -> list[str]:
-    """Write archived records as arrival-ordered folders ``chunk-<n>`` under ``spool_dir``.
+def spool_by_arrival(records: DataFrame, spool_dir: str, interval_ms: int = 30 * 60_000) -> Iterator[int]:
+    """Append archived records to ``spool_dir``, one arrival interval after another.
 
-    Each folder holds the records that arrived in one interval; folders are
-    written one after another, so a file stream picks them up in arrival order.
-    ``intervals`` (default: all) and ``first_index`` allow spooling in several
-    steps, as a live topic would receive them.  Returns the folder paths.
+    Yields the start of each interval once it is written.  The list of intervals is as
+    long as the archive's time span; each is read by its arrival times, so files and row
+    groups outside it are skipped.
     """
-    arrival = F.floor(F.unix_millis("msg_ts") / F.lit(interval_ms))
-    tagged = records.select(*[F.col(f.name) for f in RECORD_SCHEMA.fields], arrival.alias("_part"))
-    parts = arrival_intervals(records, interval_ms) if intervals is None else intervals
-    paths = []
-    for n, part in enumerate(parts, start=first_index):
-        path = os.path.join(spool_dir, f"chunk-{n:06d}")
-        tagged.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths
-
-
-def replay_stream(spark: SparkSession, spool_dir: str, starting: str = "earliest", folders_per_batch: int = 1) -> DataFrame:
-    """Stream the spooled archive, one arrival folder per micro-batch.
-
-    With ``starting`` other than "earliest", a fresh folder is watched instead,
-    so only records spooled after the query starts would be read.
+    interval = F.floor(F.unix_millis("msg_ts") / F.lit(interval_ms)) * F.lit(interval_ms)
+    starts = sorted(r[0] for r in records.select(interval).distinct().collect())
+    for start in starts:
+        arrived = (F.col("msg_ts") >= F.timestamp_millis(F.lit(start))) & (
+            F.col("msg_ts") < F.timestamp_millis(F.lit(start + interval_ms))
+        )
+        records.select(*RECORD_SCHEMA.names).where(arrived).write.mode("append").parquet(spool_dir)
+        yield start
+
+
+def replay_stream(spark: SparkSession, spool_dir: str) -> DataFrame:
+    """Stream the records in ``spool_dir``: all that a query has not read yet in one micro-batch."""
+    return spark.readStream.schema(RECORD_SCHEMA).parquet(spool_dir)
+
+
+def skip_backlog(stream: DataFrame, checkpoint_dir: str) -> None:
+    """Start at the latest record: mark all that ``stream`` holds now as read in a new checkpoint.
+
+    Nothing is read.  A query started on that checkpoint gets only what is appended later.
     """
-    folder = spool_dir if starting == "earliest" else os.path.join(spool_dir, "appended")
-    return (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", folders_per_batch)
-        .parquet(os.path.join(folder, "chunk-*"))
-    )
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: None)
+    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()

@@ -4,26 +4,32 @@
 ``foreachBatch`` sink applies the batch operators to each micro-batch and keeps
 the job's state in tables under a state folder next to the checkpoint:
 
-* ``progress``  -- per batch, the greatest event time seen so far.  The watermark
+* ``progress``  -- the greatest event time and arrival seen so far.  The watermark
   a trade meets is that maximum from earlier batches combined with the running
   maximum of earlier arrivals inside its own batch, so lateness is judged per
   trade at its arrival (a plain micro-batch watermark would judge a whole batch
   by the previous batch's maximum).
-* ``dedup``     -- (code, sequential_id, arrival_ms) of kept trades.  Only keys
-  kept within one retention period before the batch are read back, so the
-  effective state is bounded by the retention.
+* ``dedup``     -- (code, sequential_id) and last kept arrival of the keys whose
+  retention had not ended when the batch began.
 * ``panes``     -- per (code, one-minute pane, open-window count) totals of kept
-  trades.  Windows are summed from panes when they close.
+  trades, for windows that had not fired when the batch began.
+* ``due``       -- per (code, span of publication times) totals for the rankings
+  published by the clock.
+
+Each batch writes one snapshot of each table and reads only the one before it.  Older
+snapshots written by the same run are deleted.
 
 A window fires once, in the batch whose watermark first reaches its end, and is
 never revised.  Every write is keyed by batch id and overwritten on retry, and
-state reads only see earlier batches, so a restarted or retried batch produces
-the same files: output is exactly once.  Offsets live in the checkpoint.
+a batch reads only the state left by the one before, so a restarted or retried batch
+produces the same files: output is exactly once.  Offsets live in the checkpoint.
 
 Outputs (each optional, each a table folder with a ``batch_id`` partition):
-rankings (aligned), ranking lines (twice-windowed; also as plain text), closed window totals,
-topic records, kept trades, fully late trades, landed trades and quarantine,
-and provisional per-minute scores (versioned upserts).
+rankings (aligned), scheduled rankings (published by the clock), ranking lines
+(twice-windowed; also as plain text), closed window totals, topic records (also sent to
+``topic`` if it is set, at least once), kept trades, fully late trades, landed trades and
+quarantine.  Provisional per-minute scores are one table with a row per minute and market,
+partitioned by hour; a batch replaces the hours that it touches.
 """
 
 from __future__ import annotations
@@ -37,11 +43,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.decode import TRADE_COLUMNS, parse_records
 from tickflow.operators.dedup import ttl_dedup
-from tickflow.operators.eventtime import distinct_records, open_windows, pane_start, with_watermark
+from tickflow.operators.eventtime import behind, distinct_records, open_windows, pane_start, with_watermark
 from tickflow.operators.totals import (
     TOTAL_COLUMNS,
     PARTIAL,
     as_double,
+    due_partials,
+    due_totals,
     merge_aggs,
     minute_partials,
     rollup_panes,
@@ -50,9 +58,11 @@ from tickflow.operators.totals import (
     with_metric,
 )
 from tickflow.params import JobParams
+from tickflow.sources.stream import write_topic
 
 OUTPUTS = (
     "rankings",
+    "scheduled_rankings",
     "text",
     "lines",
     "window_totals",
@@ -64,15 +74,11 @@ OUTPUTS = (
     "scores",
 )
 
-
-STATE_SCHEMAS = {
-    "dedup": "code string, sequential_id bigint, arrival_ms bigint, batch_id bigint",
-    "panes": f"code string, pane_start bigint, open_count int, sum_trade_volume {PARTIAL}, "
-    f"sum_trade_amount {PARTIAL}, trade_count bigint, batch_id bigint",
-    "progress": "max_ts bigint, batch_id bigint",
-    "scores": f"minute_start bigint, code string, sum_trade_volume {PARTIAL}, "
-    f"sum_trade_amount {PARTIAL}, trade_count bigint, batch_id bigint",
-}
+HOUR_MS = 3_600_000
+SCORE_SCHEMA = (
+    f"minute_start bigint, code string, sum_trade_volume {PARTIAL}, sum_trade_amount {PARTIAL}, "
+    "trade_count bigint, hour_start bigint"
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -84,48 +90,54 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class TradeStreamJob:
-    """Streaming ranking job writing the selected ``outputs`` under ``out_dir``."""
+    """Streaming ranking job writing the selected ``outputs`` under ``out_dir``.
+
+    ``topic``: connector options of the topic that ranking records are sent to.
+    """
 
     out_dir: str
     checkpoint_dir: str
     params: JobParams = field(default_factory=JobParams)
     outputs: tuple[str, ...] = ("rankings",)
+    topic: dict[str, str] | None = None
 
     def __post_init__(self) -> None:
         unknown = set(self.outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
         self.state_dir = os.path.join(self.checkpoint_dir, "state")
+        self._snapshots: list[tuple[int, str]] = []
 
     # --- paths and state ----------------------------------------------------------
 
     def output_path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
-    def _state(self, name: str) -> str:
-        return os.path.join(self.state_dir, name)
+    def _snapshot(self, name: str, batch_id: int) -> str:
+        return os.path.join(self.state_dir, name, f"batch_id={batch_id}")
 
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
-    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
-        if not _exists(spark, path):
-            return None
-        name = os.path.basename(path)
-        reader = spark.read.option("basePath", path)
-        if name in STATE_SCHEMAS:
-            reader = reader.schema(STATE_SCHEMAS[name])
-        return reader.parquet(path)
-
-    def _read_before(self, spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-        df = self._read(spark, path)
-        return None if df is None else df.where(F.col("batch_id") < batch_id)
-
-    def _prior_max(self, spark: SparkSession, batch_id: int) -> int | None:
-        progress = self._read_before(spark, self._state("progress"), batch_id)
-        if progress is None:
-            return None
-        return progress.agg(F.max("max_ts")).first()[0]
+    def _save(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write a state table as this batch leaves it; returns the written copy."""
+        path = self._snapshot(name, batch_id)
+        df.write.mode("overwrite").parquet(path)
+        self._snapshots.append((batch_id, path))
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def _left_before(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """A state table as the batch before left it; None before the first batch."""
+        path = self._snapshot(name, batch_id - 1)
+        return spark.read.parquet(path) if _exists(spark, path) else None
+
+    def _drop_old_snapshots(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete snapshots of this run that no retry can need."""
+        for written, path in self._snapshots:
+            if written < batch_id - 1:
+                hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        self._snapshots = [s for s in self._snapshots if s[0] >= batch_id - 1]
 
     # --- the micro-batch ----------------------------------------------------------
 
@@ -146,50 +158,55 @@ class TradeStreamJob:
         if "landed_trades" in self.outputs:
             self._write(trades.withColumn("day", utc_day(F.col("trade_timestamp"))), self.output_path("landed_trades"), batch_id)
 
-        stats = trades.agg(F.max("trade_timestamp").alias("mx"), F.min("arrival_ms").alias("first")).first()
-        prior_max = self._prior_max(spark, batch_id)
-        batch_max = stats["mx"]
-        new_max = batch_max if prior_max is None else (prior_max if batch_max is None else max(prior_max, batch_max))
+        stats = trades.agg(
+            F.max("trade_timestamp").alias("top"), F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last")
+        ).first()
+        progress = self._left_before(spark, "progress", batch_id)
+        prior_max, prior_clock = progress.first() if progress is not None else (None, None)
+        new_max = max((t for t in (prior_max, stats["top"]) if t is not None), default=None)
+        clock = max((t for t in (prior_clock, stats["last"]) if t is not None), default=None)
 
         # watermark met by each trade: earlier batches, then earlier arrivals in this batch
         watermarked = with_watermark(trades, p.delay_ms)
         if prior_max is not None:
             watermarked = watermarked.withColumn(
-                "watermark_ms", F.greatest(F.col("watermark_ms"), F.lit(prior_max - p.delay_ms))
+                "watermark_ms", F.greatest(F.col("watermark_ms"), behind(F.lit(prior_max), p.delay_ms))
             )
 
-        kept = self._dedup(spark, watermarked, batch_id, stats["first"]).persist()
+        live = self._live_keys(spark, batch_id, stats["first"])
+        kept = self._dedup(watermarked, live).persist()
         try:
-            self._write(kept.select("code", "sequential_id", "arrival_ms"), self._state("dedup"), batch_id)
+            keys = kept.select("code", "sequential_id", "arrival_ms")
+            keys = keys if live is None else keys.unionByName(live)
+            self._save(
+                keys.groupBy("code", "sequential_id").agg(F.max("arrival_ms").alias("arrival_ms")), "dedup", batch_id
+            )
             self._emit_trades(kept, batch_id)
-            self._write_panes(kept, batch_id)
             self._emit_scores(spark, kept, batch_id)
-            self._fire_windows(spark, batch_id, prior_max, new_max)
+            self._fire_windows(spark, kept, batch_id, prior_max, new_max)
+            if "scheduled_rankings" in self.outputs:
+                self._publish_due(spark, kept, batch_id, prior_clock, clock)
         finally:
             kept.unpersist()
-        progress = spark.createDataFrame([(new_max,)], "max_ts bigint")
-        self._write(progress, self._state("progress"), batch_id)
-
-    def _dedup(self, spark: SparkSession, trades: DataFrame, batch_id: int, first_arrival: int | None) -> DataFrame:
-        """Retention dedup of the batch, seeded with the last kept arrival of each
-        key kept within one retention period before the batch."""
-        seen = self._read_before(spark, self._state("dedup"), batch_id)
+        self._save(spark.createDataFrame([(new_max, clock)], "max_ts bigint, clock_ms bigint"), "progress", batch_id)
+        self._drop_old_snapshots(spark, batch_id)
+
+    def _live_keys(self, spark: SparkSession, batch_id: int, first_arrival: int | None) -> DataFrame | None:
+        """Last kept arrival of each key whose retention reaches into this batch."""
+        seen = self._left_before(spark, "dedup", batch_id)
+        if seen is None or first_arrival is None:
+            return seen
+        return seen.where(F.col("arrival_ms") > F.lit(first_arrival - self.params.ttl_ms))
+
+    def _dedup(self, trades: DataFrame, live: DataFrame | None) -> DataFrame:
+        """Retention dedup of the batch, seeded with the live keys that it repeats."""
         marked = trades.withColumn("_seed", F.lit(False))
-        if seen is not None and first_arrival is not None:
-            seeds = (
-                seen.where(F.col("arrival_ms") >= F.lit(first_arrival - self.params.ttl_ms))
-                .groupBy("code", "sequential_id")
-                .agg(F.max("arrival_ms").alias("arrival_ms"))
-                .join(trades.select("code", "sequential_id").distinct(), ["code", "sequential_id"], "left_semi")
+        if live is not None:
+            seeds = live.join(trades.select("code", "sequential_id").distinct(), ["code", "sequential_id"], "left_semi")
+            seeds = seeds.select(
+                "*", F.lit(-1).alias("msg_partition"), F.lit(-1).cast("bigint").alias("msg_offset"), F.lit(True).alias("_seed")
             )
-            seed_rows = seeds.select(
-                *[
-                    F.col(c) if c in ("code", "sequential_id", "arrival_ms") else F.lit(None).cast(t).alias(c)
-                    for c, t in trades.dtypes
-                ],
-                F.lit(True).alias("_seed"),
-            ).withColumn("msg_partition", F.lit(-1)).withColumn("msg_offset", F.lit(-1).cast("bigint"))
-            marked = marked.unionByName(seed_rows)
+            marked = marked.unionByName(seeds, allowMissingColumns=True)
         return ttl_dedup(marked, self.params.ttl_ms).where(~F.col("_seed")).drop("_seed")
 
     def _emit_trades(self, kept: DataFrame, batch_id: int) -> None:
@@ -205,8 +222,52 @@ class TradeStreamJob:
             )
             self._write(late, self.output_path("late_trades"), batch_id)
 
-    def _write_panes(self, kept: DataFrame, batch_id: int) -> None:
+    def _emit_scores(self, spark: SparkSession, kept: DataFrame, batch_id: int) -> None:
+        """Upsert per-minute totals: earlier totals of the touched hours plus this batch.
+
+        The new hours are staged in full first, so a retry applies them again instead of
+        adding the batch twice.
+        """
+        if "scores" not in self.outputs:
+            return
+        path = self.output_path("scores")
+        staged = self._snapshot("scores", batch_id)
+        if not _exists(spark, os.path.join(staged, "_SUCCESS")):
+            scores = minute_partials(kept).drop("minute_end").withColumn("hour_start", pane_start(F.col("minute_start"), HOUR_MS))
+            if _exists(spark, path):
+                if self._left_before(spark, "scores", batch_id) is None:
+                    raise ValueError(f"{path} holds scores of another job")
+                hours = [r[0] for r in scores.select("hour_start").distinct().collect()]
+                table = spark.read.schema(SCORE_SCHEMA).parquet(path).where(F.col("hour_start").isin(hours))
+                scores = scores.unionByName(table).groupBy("hour_start", "minute_start", "code").agg(*merge_aggs())
+            self._save(scores, "scores", batch_id)
+        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "hour_start"
+        ).parquet(path)
+
+    def _publish_due(self, spark: SparkSession, kept: DataFrame, batch_id: int, before: int | None, clock: int | None) -> None:
+        """Rank every full minute that the arrival clock reached in this batch."""
+        from tickflow.plans import trades as plan
+
+        p = self.params
+        due = due_partials(kept, p)
+        waiting = self._left_before(spark, "due", batch_id)
+        if waiting is not None:
+            due = due.unionByName(waiting if before is None else waiting.where(F.col("last_due") > F.lit(before)))
+        due = self._save(due.groupBy("code", "first_due", "last_due").agg(*merge_aggs()), "due", batch_id)
+        if clock is not None:
+            totals = due_totals(due, p).where(F.col("window_end") <= F.lit(clock))
+            totals = totals if before is None else totals.where(F.col("window_end") > F.lit(before))
+            self._write(plan.rank_flat(with_metric(totals), p), self.output_path("scheduled_rankings"), batch_id)
+
+    def _fire_windows(
+        self, spark: SparkSession, kept: DataFrame, batch_id: int, prior_max: int | None, new_max: int | None
+    ) -> None:
+        """Add the batch to the panes and emit every window whose end the watermark reached."""
         p = self.params
+        close_from = None if prior_max is None else prior_max - p.delay_ms
+        # inner windows of the fired outer windows reach back one more window size
+        span = 2 * p.size_ms if "lines" in self.outputs else p.size_ms
         panes = (
             kept.withColumn("pane_start", pane_start(F.col("trade_timestamp"), p.slide_ms))
             .withColumn("open_count", open_windows(F.col("trade_timestamp"), F.col("watermark_ms"), p))
@@ -214,42 +275,17 @@ class TradeStreamJob:
             .groupBy("code", "pane_start", "open_count")
             .agg(*total_aggs())
         )
-        self._write(panes, self._state("panes"), batch_id)
-
-    def _emit_scores(self, spark: SparkSession, kept: DataFrame, batch_id: int) -> None:
-        """Upsert per-minute totals: touched keys get a new version (earlier totals plus this batch)."""
-        if "scores" not in self.outputs:
-            return
-        delta = minute_partials(kept).drop("minute_end")
-        path = self.output_path("scores")
-        earlier = self._read_before(spark, path, batch_id) if _exists(spark, path) else None
-        if earlier is not None:
-            latest = (
-                earlier.join(delta.select("minute_start", "code"), ["minute_start", "code"], "left_semi")
-                .groupBy("minute_start", "code")
-                .agg(F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch_id")).alias("_t"))
-                .select("minute_start", "code", "_t.*")
-            )
-            delta = delta.unionByName(latest).groupBy("minute_start", "code").agg(*merge_aggs())
-        self._write(delta, path, batch_id)
-
-    def _fire_windows(self, spark: SparkSession, batch_id: int, prior_max: int | None, new_max: int | None) -> None:
-        """Emit every window whose end the watermark reached in this batch."""
-        if new_max is None:
+        waiting = self._left_before(spark, "panes", batch_id)
+        if waiting is not None:
+            if close_from is not None:
+                waiting = waiting.where(F.col("pane_start") >= F.lit(close_from - span))
+            panes = panes.unionByName(waiting).groupBy("code", "pane_start", "open_count").agg(*merge_aggs())
+        panes = self._save(panes, "panes", batch_id)
+        if new_max is None or new_max == prior_max:
             return
-        p = self.params
         close_to = new_max - p.delay_ms
-        close_from = None if prior_max is None else prior_max - p.delay_ms
-        if close_from is not None and close_to <= close_from:
-            return
-        panes = self._read(spark, self._state("panes")).where(F.col("batch_id") <= batch_id)
-        # inner windows of the fired outer windows reach back one more window size
-        span = 2 * p.size_ms if "lines" in self.outputs else p.size_ms
-        if close_from is not None:
-            panes = panes.where(F.col("pane_start") >= F.lit(close_from - span))
-        panes = panes.where(F.col("pane_start") < F.lit(close_to))
-        merged = panes.groupBy("code", "pane_start", "open_count").agg(*merge_aggs())
-        totals = rollup_panes(merged, p, "open_count").where(F.col("window_end") <= F.lit(close_to))
+        totals = rollup_panes(panes.where(F.col("pane_start") < F.lit(close_to)), p, "open_count")
+        totals = totals.where(F.col("window_end") <= F.lit(close_to))
         fired = totals if close_from is None else totals.where(F.col("window_end") > F.lit(close_from))
         from tickflow.plans import trades as plan
 
@@ -264,6 +300,8 @@ class TradeStreamJob:
                 lines.write.mode("overwrite").text(os.path.join(self.output_path("text"), f"batch_id={batch_id}"))
             if "topic_records" in self.outputs:
                 self._write(plan.topic_records(plan.nested_rankings(ranked)), self.output_path("topic_records"), batch_id)
+                if self.topic:
+                    write_topic(spark.read.parquet(f"{self.output_path('topic_records')}/batch_id={batch_id}"), self.topic)
         if "lines" in self.outputs:
             outer = plan.rewindow(totals, p)
             if close_from is not None:
@@ -281,26 +319,16 @@ class TradeStreamJob:
 
     # --- running ------------------------------------------------------------------
 
-    def start(self, records: DataFrame, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
+    def start(self, records: DataFrame, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+        """Start the query: over what the source holds now, or live with one batch per ``interval``."""
         writer = records.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", os.path.join(self.checkpoint_dir, "offsets")
         )
-        if query_name:
-            writer = writer.queryName(query_name)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
     def read_output(self, spark: SparkSession, name: str) -> DataFrame:
-        """All batches of one output, without the batch_id column (scores: latest version per key)."""
+        """All batches of one output, without its partition column."""
         path = self.output_path(name)
-        reader = spark.read.option("basePath", path)
         if name == "scores":
-            latest = (
-                reader.schema(STATE_SCHEMAS["scores"])
-                .parquet(path)
-                .groupBy("minute_start", "code")
-                .agg(F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch_id")).alias("_t"))
-                .select("minute_start", "code", "_t.*")
-            )
-            return with_metric(as_double(latest))
-        return reader.parquet(path).drop("batch_id")
+            return with_metric(as_double(spark.read.schema(SCORE_SCHEMA).parquet(path).drop("hour_start")))
+        return spark.read.option("basePath", path).parquet(path).drop("batch_id")
