@@ -120,6 +120,13 @@ def decode(rows):
     return trades, rejects
 
 
+def read_feed(spark, folder):
+    """Trades and rejects of a whole feed table."""
+    raw = spark.read.parquet(f"{folder}/trade_messages.parquet")
+    rows = raw.selectExpr("msg_partition", "msg_offset", "unix_millis(msg_ts) as msg_ts_ms", "value").collect()
+    return decode([{**r.asDict(), "value": None if r.value is None else bytes(r.value)} for r in rows])
+
+
 def arrival_key(t):
     return (t["arrival_ms"], t["msg_partition"], t["msg_offset"])
 

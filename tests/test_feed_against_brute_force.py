@@ -22,17 +22,7 @@ def _close(a, b, rel=1e-9):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def feed(request, spark, data_dir):
     folder = os.path.join(data_dir, request.param)
-    raw = spark.read.parquet(os.path.join(folder, "trade_messages.parquet"))
-    rows = [
-        {
-            "msg_partition": r.msg_partition,
-            "msg_offset": r.msg_offset,
-            "msg_ts_ms": r.ms,
-            "value": None if r.value is None else bytes(r.value),
-        }
-        for r in raw.selectExpr("msg_partition", "msg_offset", "unix_millis(msg_ts) as ms", "value").collect()
-    ]
-    trades, rejects = brute.decode(rows)
+    trades, rejects = brute.read_feed(spark, folder)
     wm = brute.watermarks(trades, P.delay_ms)
     kept = brute.ttl_dedup(trades, P.ttl_ms)
     return folder, trades, rejects, wm, kept

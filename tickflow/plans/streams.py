@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.functions.decode import decode
 from tickflow.params import JobParams, new_work_dir
 from tickflow.plans.trades import RANKING_COLUMNS
-from tickflow.sources.stream import replay_stream, skip_backlog, spool_by_arrival
+from tickflow.sources.stream import replay_stream, skipped, spool_by_arrival
 from tickflow.sources.tables import trade_records
 from tickflow.streaming.clock_dedup import OUTPUT_SCHEMA, clock_dedup
 from tickflow.streaming.trade_job import TradeStreamJob
@@ -72,7 +72,7 @@ def stream_source_records(spark: SparkSession, folder: str, starting: str = "ear
         if starting == "earliest":
             append_to_table(records(), sink, checkpoint)
     if starting != "earliest":
-        skip_backlog(records(), checkpoint)
+        append_to_table(skipped(records()), sink, checkpoint)
         append_to_table(records(), sink, checkpoint)
     schema = "msg_partition int, msg_offset bigint, msg_ts timestamp, value binary"
     return spark.read.schema(schema).parquet(sink).dropDuplicates(["msg_partition", "msg_offset"])

@@ -86,10 +86,10 @@ def replay_stream(spark: SparkSession, spool_dir: str) -> DataFrame:
     return spark.readStream.schema(RECORD_SCHEMA).parquet(spool_dir)
 
 
-def skip_backlog(stream: DataFrame, checkpoint_dir: str) -> None:
-    """Start at the latest record: mark all that ``stream`` holds now as read in a new checkpoint.
+def skipped(stream: DataFrame) -> DataFrame:
+    """``stream`` without its rows.
 
-    Nothing is read.  A query started on that checkpoint gets only what is appended later.
+    To start at the latest record, run a query once on this with a new checkpoint: all
+    that the source holds by then counts as read, and the next run gets later records only.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: None)
-    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
+    return stream.where(F.lit(False))
