@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tickflow.llm import neighbours
 from tickflow.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -48,3 +49,16 @@ def test_few_and_odd_vectors(spark):
     got = found(spark, rows, 1)
     assert {q: [a for a, _ in n] for q, n in got.items()} == {0: [9, 1, 10], 1: [0, 9, 10], 9: [0, 1, 10], 10: [1, 0, 9]}
     assert found(spark, [(1, None)], 1) == {}
+
+
+def recall(got, want):
+    return np.mean([len({a for a, _ in got[q]} & {a for a, _ in want[q]}) / 10 for q in want])
+
+
+def test_descents_go_on_until_the_graph_settles(spark, monkeypatch):
+    """From a poor start, a fixed number of descents would leave the graph unfinished."""
+    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    monkeypatch.setattr(neighbours, "STARTS", 3)
+    monkeypatch.setattr(neighbours, "BEAM", 30)
+    rows = [(i, [float(c) for c in v]) for i, v in enumerate(np.random.default_rng(2).normal(size=(6000, 12)))]
+    assert recall(found(spark, rows, 60), brute(rows, lambda i: i % 60 == 0)) >= 0.95

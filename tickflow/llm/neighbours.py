@@ -23,11 +23,12 @@ from tickflow.params import materialize
 DEGREE = 20
 #: Vectors compared with each other at the start, in each of STARTS random groupings.
 BLOCK, STARTS = 2048, 4
-DESCENTS = 2
-#: Best nodes that a query holds, and the rounds of its walk at most.
-BEAM, WALKS = 400, 6
+#: The graph has settled once a descent renews no more than this share of its edges.
+SETTLED = 0.01
+#: Best nodes that a query holds.
+BEAM = 400
 #: Nodes every query starts from besides its own, so that separate parts of the graph are reached.
-ENTRIES = 32
+ENTRIES = 64
 #: Queries searched at once: their vectors (128 bytes each at 64 dimensions) are broadcast.
 QUERY_BATCH = 50_000
 
@@ -111,17 +112,22 @@ def _around(edges: DataFrame) -> DataFrame:
 
 
 def neighbour_graph(nodes: DataFrame, total: int) -> DataFrame:
-    """(id, near) of a neighbour graph over ``nodes`` (id, vec), with links in both directions."""
+    """(id, near) of a neighbour graph over ``nodes`` (id, vec), with links in both directions.
+
+    Descents go on until few edges change, so a larger table gets as many as it needs.
+    """
     blocks = math.ceil(total / BLOCK)
     grp = F.col("start") * blocks + F.pmod(F.xxhash64("id", "start"), F.lit(blocks))
     groups = nodes.withColumn("start", F.explode(F.array(*[F.lit(s) for s in range(STARTS)])))
     edges = _compare(groups.withColumn("grp", grp).withColumn("worst", F.lit(math.inf).cast("float")), DEGREE // 2)
     edges = materialize(_best(edges, "a", "b", DEGREE))
-    for _ in range(DESCENTS):
+    fresh = edges.count()
+    while fresh > SETTLED * total * DEGREE:
         # Every node sends its vector to the nodes around it, where the senders are compared.
         sent = _around(edges).join(nodes, "id").select("id", "vec", F.coalesce("worst", F.lit(math.inf)).cast("float").alias("worst"), F.explode("near").alias("grp"))
-        known = edges.select("a", "b", "d", "opened")
+        known = edges.select("a", "b", "d", F.lit(True).alias("opened"))
         edges = materialize(_best(known.union(_compare(sent, DEGREE // 2)), "a", "b", DEGREE))
+        fresh = edges.where(~F.col("opened")).count()
     return materialize(_around(edges).select("id", "near"))
 
 
@@ -147,7 +153,7 @@ def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, entries: list[
     start = F.array_union(F.array("id"), F.array(*[F.lit(e).cast("long") for e in entries]))
     reached = queries.select(F.col("id").alias("query"), F.explode(start).alias("node"))
     beam = None
-    for _ in range(WALKS):
+    while True:
         reached = reached.repartition("node").dropDuplicates(["node", "query"])
         scored = _distances(reached.join(nodes.withColumnRenamed("id", "node"), "node").join(vectors, "query"))
         scored = scored.withColumn("opened", F.lit(False))
