@@ -62,3 +62,9 @@ def test_descents_go_on_until_the_graph_settles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BEAM", 30)
     rows = [(i, [float(c) for c in v]) for i, v in enumerate(np.random.default_rng(2).normal(size=(6000, 12)))]
     assert recall(found(spark, rows, 60), brute(rows, lambda i: i % 60 == 0)) >= 0.95
+
+
+def test_an_outlier_leaves_other_results_alone(spark):
+    rows = [(i, [float(c) for c in v]) for i, v in enumerate(np.random.default_rng(3).normal(size=(2000, 16)))]
+    rows.append((2001, [1e9] + [0.0] * 15))
+    assert recall(found(spark, rows, 40), brute(rows, lambda i: i % 40 == 0)) >= 0.95

@@ -29,7 +29,7 @@ SETTLED = 0.01
 BEAM = 400
 #: Nodes every query starts from besides its own, so that separate parts of the graph are reached.
 ENTRIES = 64
-#: Queries searched at once: their vectors (128 bytes each at 64 dimensions) are broadcast.
+#: Queries searched at once: their vectors (256 bytes each at 64 dimensions) are broadcast.
 QUERY_BATCH = 50_000
 
 
@@ -57,9 +57,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Rows of a binary column of half-precision vectors."""
+    """Rows of a binary column of single-precision vectors, in double precision."""
     data = b"".join(column.to_pylist())
-    return np.frombuffer(data, np.float16).reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(data, np.float32).reshape(len(column), -1).astype(np.float64)
 
 
 def _nearest(x: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,11 +89,11 @@ def _compare(groups: DataFrame, count: int) -> DataFrame:
                     found.append((ids[low + row], ids[low + near[row, place]], far[row, place]))
             if found:
                 a, b, d = (np.concatenate(c) for c in zip(*found, strict=True))
-                columns = [pa.array(a), pa.array(b), pa.array(d.astype(np.float32)), pa.array(np.zeros(len(a), bool))]
+                columns = [pa.array(a), pa.array(b), pa.array(d), pa.array(np.zeros(len(a), bool))]
                 yield pa.RecordBatch.from_arrays(columns, ["a", "b", "d", "opened"])
 
     ordered = groups.select("grp", "id", "vec", "worst").repartition("grp").sortWithinPartitions("grp")
-    return ordered.mapInArrow(run, "a long, b long, d float, opened boolean")
+    return ordered.mapInArrow(run, "a long, b long, d double, opened boolean")
 
 
 def _best(edges: DataFrame, node: str, other: str, count: int) -> DataFrame:
@@ -107,7 +107,7 @@ def _around(edges: DataFrame) -> DataFrame:
     """(id, near, worst): each node's neighbours, nodes that point to it, and its longest edge."""
     back = Window.partitionBy("b").orderBy("d", "a")
     into = edges.withColumn("place", F.row_number().over(back)).where(F.col("place") <= DEGREE)
-    both = edges.select("a", "b", "d").union(into.select("b", "a", F.lit(None).cast("float")))
+    both = edges.select("a", "b", "d").union(into.select("b", "a", F.lit(None).cast("double")))
     return both.groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("near"), F.max("d").alias("worst"))
 
 
@@ -119,12 +119,12 @@ def neighbour_graph(nodes: DataFrame, total: int) -> DataFrame:
     blocks = math.ceil(total / BLOCK)
     grp = F.col("start") * blocks + F.pmod(F.xxhash64("id", "start"), F.lit(blocks))
     groups = nodes.withColumn("start", F.explode(F.array(*[F.lit(s) for s in range(STARTS)])))
-    edges = _compare(groups.withColumn("grp", grp).withColumn("worst", F.lit(math.inf).cast("float")), DEGREE // 2)
+    edges = _compare(groups.withColumn("grp", grp).withColumn("worst", F.lit(math.inf)), DEGREE // 2)
     edges = materialize(_best(edges, "a", "b", DEGREE))
     fresh = edges.count()
     while fresh > SETTLED * total * DEGREE:
         # Every node sends its vector to the nodes around it, where the senders are compared.
-        sent = _around(edges).join(nodes, "id").select("id", "vec", F.coalesce("worst", F.lit(math.inf)).cast("float").alias("worst"), F.explode("near").alias("grp"))
+        sent = _around(edges).join(nodes, "id").select("id", "vec", F.coalesce("worst", F.lit(math.inf)).alias("worst"), F.explode("near").alias("grp"))
         known = edges.select("a", "b", "d", F.lit(True).alias("opened"))
         edges = materialize(_best(known.union(_compare(sent, DEGREE // 2)), "a", "b", DEGREE))
         fresh = edges.where(~F.col("opened")).count()
@@ -141,7 +141,7 @@ def _distances(pairs: DataFrame) -> DataFrame:
                 d = pa.array((gap * gap).sum(1))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), d], ["query", "node", "d"])
 
-    return pairs.select("query", "node", "query_vec", "vec").mapInArrow(run, "query long, node long, d float")
+    return pairs.select("query", "node", "query_vec", "vec").mapInArrow(run, "query long, node long, d double")
 
 
 def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, entries: list[int], settled: int) -> DataFrame:
@@ -192,16 +192,17 @@ def nearest_neighbours(
     classes = copies.where(F.col("place") <= count + 1).groupBy("value").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     classes = materialize(classes.select(F.get("ids", F.lit(0)).alias("id"), "ids", "value"))
 
-    def half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.asarray(batch.column(1).flatten()).reshape(len(batch), -1) / scale
-            packed = pa.array([v.tobytes() for v in x.astype(np.float16)], pa.binary())
+            packed = pa.array([v.tobytes() for v in np.clip(x, -limit, limit).astype(np.float32)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["id", "vec"])
 
-    # One scale for all vectors keeps their distances in the range of half precision.
-    largest = classes.select(F.max(F.array_max(F.transform("value", F.abs)))).first()[0]
-    scale = largest or 1.0
-    nodes = materialize(classes.select("id", "value").mapInArrow(half, "id long, vec binary"))
+    # The scale is that of a usual vector: an outlier must not flatten the others.
+    largest = F.array_max(F.transform("value", F.abs))
+    scale = classes.select(F.percentile_approx(largest, 0.5)).first()[0] or 1.0
+    limit = float(np.finfo(np.float32).max)
+    nodes = materialize(classes.select("id", "value").mapInArrow(single, "id long, vec binary"))
     total = nodes.count()
     asked = rows.where("asks").select(F.col("id").alias("query_id"), "value").distinct()
     asked = materialize(asked.join(classes.select(F.col("id").alias("query"), "value"), "value").select("query_id", "query", "value"))
