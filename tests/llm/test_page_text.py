@@ -1,7 +1,7 @@
 import random
 from functools import cache
 
-from tickflow.llm.page_text import extract_main_text, page_lines, shared_lines
+from tickflow.llm.page_text import extract_main_text, main_lines, page_lines, shared_lines
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Menu {n}</a></li></ul></nav><!-- note --><div class="ad">Buy {n}</div><div class="cookie-banner">OK?</div>
@@ -58,3 +58,14 @@ def test_odd_pages(spark):
     assert got[5] == " ".join(["line"] * 20_000)
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
     assert page_lines("</p></b><p>a</div>b") == [("a", 1), ("b", 1)]
+
+
+def test_an_article_within_a_side_part_is_found():
+    story = "<article><p>The story.</p><div class='comments'><article>First!</article></div><p>Its end.</p></article>"
+    for page in (
+        f"<body class='menu-open'><nav>Menu</nav>{story}</body>",
+        f"<body><p>Site</p><div class='sidebar-left'><ul><li>Menu</ul>{story}</div></body>",
+    ):
+        assert main_lines(page_lines(page), []) == ["The story.", "Its end."]
+    teaser = "<p>A story without an article element.</p><div class='related'><article>Teaser</article></div>"
+    assert main_lines(page_lines(teaser), []) == ["A story without an article element."]

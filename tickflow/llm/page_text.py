@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ARTICLE, OPEN, ASIDE = 2, 1, 0
+#: An article within a side part: the page's own if the page has no other and less text around it.
+WITHIN = -1
 
 #: Elements that end no line.
 INLINE = frozenset(
@@ -54,11 +56,15 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         part = self.part
-        if part != ASIDE:
-            names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in value.lower().split()}
+        if part == ASIDE:
+            if tag in ("article", "main") and not any(p in (ARTICLE, WITHIN) for _, p in self.open):
+                part = WITHIN
+        else:
+            named = tag not in ("html", "body")
+            names = {n for key, value in attrs if named and key in ("class", "id", "role") and value for n in value.lower().split()}
             if tag in APART or names & APART_NAMES or any(n.partition("-")[0] in APART_NAMES for n in names):
                 part = ASIDE
-            elif tag in ("article", "main"):
+            elif tag in ("article", "main") and part != WITHIN:
                 part = ARTICLE
         if tag not in INLINE or part != self.part:
             self.end_line()
@@ -89,7 +95,9 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return parser.lines
+    size = {part: sum(len(line) for line, p in parser.lines if p == part) for part in (ARTICLE, OPEN, WITHIN)}
+    within = ARTICLE if not size[ARTICLE] and size[WITHIN] > size[OPEN] else ASIDE
+    return [(line, within if part == WITHIN else part) for line, part in parser.lines]
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
