@@ -96,3 +96,12 @@ def test_tree_finds_the_links_of_all_pairs():
         for j in range(i):
             assert not linked(i, j) or group[i] == group[j]
     assert len(set(group.tolist())) >= 60
+
+
+def test_sets_that_share_only_common_shingles_meet(spark):
+    """The longer set has enough rare shingles of its own to fill all its keys."""
+    common, own = list(range(0, 64, 2)), list(range(1, 33, 2))
+    sketches = [common] * 300 + [sorted(common[:16] + own)]
+    sets = spark.createDataFrame([(i, 400, s, bytes(8)) for i, s in enumerate(sketches)], "id long, n long, sketch array<long>, bits binary")
+    met = connected_components(shingle_join._candidates(sets, 75)).collect()
+    assert {r["node"] for r in met if r["component"] == 0} == set(range(301))

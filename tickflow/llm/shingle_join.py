@@ -4,10 +4,10 @@ Two documents link when ``100 * |A and B| >= percent * |A or B|`` over their set
 distinct shingles.  The join returns the classes that links form, not all pairs:
 
 1. Documents with equal sets collapse into one representative.
-2. Each set offers its first shingles, rare ones first, as keys.  Sets that link agree on
-   one of them: surely for sets whose whole prefix (the part that cannot be all
-   different) fits into ``KEYS``, otherwise but for a chance of about
-   ``(1 - percent/100) ** KEYS`` (2e-10 at 75 percent).
+2. Each set offers its first shingles, rare ones first, as keys.  A set with many common
+   shingles also offers the common ones among its smallest, as it may share only those.
+   Sets that link agree on a key: surely for sets of up to ``SKETCH`` shingles, otherwise
+   but for a chance in the order of 1e-9 at 75 percent.
 3. Within a key, a signature tree drops pairs that cannot link.  What is left joins sets
    into clusters, and every true link lies within one cluster.
 4. The sets of a cluster meet once; a signature tree finds the exact links among them.
@@ -32,7 +32,7 @@ from tickflow.params import materialize
 
 KEYS = 16
 SKETCH = 2 * KEYS
-#: Above so many documents a shingle is common: it is offered only by documents short of rarer ones.
+#: Above so many documents a shingle is common: it is offered only by documents short of rarer ones or full of common ones.
 COMMON = 256
 #: Shingles that meet in one task at most: 32 MB of hashes.
 TILE = 4_000_000
@@ -113,13 +113,16 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect any two sets which could link."""
-    by_key = Window.partitionBy("key")
+    by_key, by_id = Window.partitionBy("key"), Window.partitionBy("id")
+    # The n - ceil(percent * n) + 1 first members of two linked sets are never all different.
+    prefix = F.least(F.lit(KEYS), F.floor(F.col("n") * (100 - percent) / 100) + 1)
     offered = (
-        sets.select("id", "n", F.explode("sketch").alias("key"))
+        sets.select("id", "n", F.posexplode("sketch").alias("at", "key"))
         .withColumn("common", F.count("*").over(by_key) > COMMON)
-        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("common", "key")))
-        # The n - ceil(percent * n) + 1 first members of two linked sets are never all different.
-        .where(F.col("place") <= F.least(F.lit(KEYS), F.floor(F.col("n") * (100 - percent) / 100) + 1))
+        .withColumn("place", F.row_number().over(by_id.orderBy("common", "key")))
+        # Linked sets that share no rare shingle have about ``percent`` common ones; a third of that is enough.
+        .withColumn("crowded", F.count_if("common").over(by_id) * 300 >= F.least("n", F.lit(SKETCH)) * percent)
+        .where((F.col("place") <= prefix) | (F.col("common") & F.col("crowded") & (F.col("at") < prefix)))
         .select("id", "n", "key", "common")
     )
     # Documents made of common shingles: near copies in large numbers, told apart by size alone.
