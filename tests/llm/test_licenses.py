@@ -61,3 +61,19 @@ def test_rules_are_many_and_pass_the_gate(spark):
             assert re.search(GATE.replace("(?i)", ""), plain), label
             assert keyword in plain
     assert license_digests(table(spark, [])).count() == 0
+
+
+def test_identifiers_and_license_texts_are_found(spark):
+    wanted = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "Apache-2.0": "apache-2.0",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+        "GPL-3.0-or-later": "gpl-3.0",
+        "Released under MIT.": "mit",
+        "Permission is hereby granted, free of charge, to any person": "mit",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd",
+        "Creative Commons BY-SA 4.0": "cc-by-sa",
+        "We went to MIT and saw Ruby.": "",
+    }
+    rows = {r["doc_id"]: r["labels"] for r in license_digests(table(spark, list(wanted))).collect()}
+    assert [rows[i] for i in range(len(wanted))] == list(wanted.values())

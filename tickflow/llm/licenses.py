@@ -85,12 +85,12 @@ LICENSES = (
     ("unlicense", "unlicense", r"unlicense(?: license)?"),
     ("wtfpl", "public", r"do what the [a-z]+ you want to public license"),
     ("cecill", "cecill", r"cecill(?: free software)? licen[cs]e(?: agreement)?"),
-    ("cc-by-nc-nd", "cc", r"(?:cc|creative commons) by nc nd(?: license)?(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "cc", r"(?:cc|creative commons) by nc sa(?: license)?(?: [1-4] [05])?"),
-    ("cc-by-nc", "cc", r"(?:cc|creative commons) by nc(?: license)?(?: [1-4] [05])?"),
-    ("cc-by-nd", "cc", r"(?:cc|creative commons) by nd(?: license)?(?: [1-4] [05])?"),
-    ("cc-by-sa", "cc", r"(?:cc|creative commons) by sa(?: license)?(?: [1-4] [05])?"),
-    ("cc-by", "cc", r"(?:cc|creative commons) by(?: license)?(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "by nc nd", r"(?:cc|creative commons) by nc nd(?: license)?(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "by nc sa", r"(?:cc|creative commons) by nc sa(?: license)?(?: [1-4] [05])?"),
+    ("cc-by-nc", "by nc", r"(?:cc|creative commons) by nc(?: license)?(?: [1-4] [05])?"),
+    ("cc-by-nd", "by nd", r"(?:cc|creative commons) by nd(?: license)?(?: [1-4] [05])?"),
+    ("cc-by-sa", "by sa", r"(?:cc|creative commons) by sa(?: license)?(?: [1-4] [05])?"),
+    ("cc-by", "by", r"(?:cc|creative commons) by(?: license)?(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "creative", r"creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "creative", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: [1-4] [05])?"),
     ("cc-by-nc", "creative", r"creative commons attribution non ?commercial(?: [1-4] [05])?"),
@@ -104,6 +104,28 @@ LICENSES = (
     ("proprietary", "proprietary", r"proprietary and confidential|confidential and proprietary"),
 )
 
+#: SPDX identifiers that are no names above, in lower case.
+IDENTIFIERS = (
+    "afl-3.0 agpl-3.0 apache-1.1 apache-2.0 artistic-2.0 bsl-1.0 busl-1.1 cddl-1.0 cddl-1.1 cpl-1.0 epl-1.0 epl-2.0 eupl-1.2 "
+    "gfdl-1.3 gpl-1.0 gpl-2.0 gpl-3.0 ipl-1.0 lgpl-2.0 lgpl-2.1 lgpl-3.0 mit-0 mpl-1.1 mpl-2.0 odbl-1.0 ofl-1.1 osl-3.0 "
+    "php-3.01 psf-2.0 qpl-1.0 sspl-1.0 upl-1.0 0bsd isc libpng mit ms-pl ms-rl ncsa openssl postgresql ruby wtfpl x11 zlib"
+).split()
+
+#: Sentences of license texts: (label, keyword, words).
+SENTENCES = (
+    ("bsl-1.0", "person or organization", r"permission is hereby granted free of charge to any person or organization"),
+    ("mit", "hereby granted free of charge", r"permission is hereby granted free of charge"),
+    ("isc", "permission to use copy modify", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software"),
+    ("bsd-3-clause", "neither the name of", r"neither the name of(?: [^ ]+){1,12} nor the names of its contributors"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
+    ("apache-2.0", "each contributor hereby grants", r"subject to the terms and conditions of this license each contributor hereby grants to you"),
+    ("lgpl", "library is free software", r"this library is free software you can redistribute it and or modify it"),
+    ("gpl", "program is free software", r"this program is free software you can redistribute it and or modify it"),
+    ("zlib", "express or implied warranty", r"this software is provided as is without any express or implied warranty"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+)
+
 #: How a license may be named, best evidence first: (strength, words before the name).
 FORMS = (
     (1.0, r"(?:spdx )?license identifier "),
@@ -111,17 +133,38 @@ FORMS = (
     (0.6, ""),
 )
 
-#: Every license in every form, in order of priority.
+
+def _identifier(label: str) -> tuple[str, str, str]:
+    words = label.replace("-", " ").replace(".", " ")
+    return label, words, words + (r"(?: only| or later)?" if "gpl" in label or "gfdl" in label else "")
+
+
+#: Identifiers without a version are common words or names, so they count only after words that announce a license.
+_VERSIONED = tuple(_identifier(i) for i in IDENTIFIERS if i[-1].isdigit() and "-" in i)
+_PLAIN = tuple(_identifier(i) for i in IDENTIFIERS if not (i[-1].isdigit() and "-" in i))
+
+#: Every license in every form, and the sentences, in order of priority.
 RULES = tuple(
     (keyword, rf"(?<![^ ])(?:{before}(?:{name}))(?![^ ])", label, strength)
-    for strength, before in FORMS
-    for label, keyword, name in LICENSES
+    for strength, before, names in (
+        *((strength, before, LICENSES + _VERSIONED + (_PLAIN if before else ())) for strength, before in FORMS),
+        (0.8, "", SENTENCES),
+    )
+    for label, keyword, name in names
 )
 
+
+def _raw(words: str) -> str:
+    return words.replace(" ", rf"[{_RAW_GAP}]+")
+
+
 #: A text that holds none of these has no phrase and no rule: each of them contains one.
 GATE = (
     rf"(?i)licen[cs]|rights[{_RAW_GAP}]+reserved|c(?:c|reative[{_RAW_GAP}]+commons)[{_RAW_GAP}]+(?:by|attribution)"
-    rf"|cc0|public[{_RAW_GAP}]+domain|proprietary|bsd[{_RAW_GAP}]+(?:[2-4]|two|three|four)[{_RAW_GAP}]+clause"
+    rf"|cc0|public[{_RAW_GAP}]+domain|proprietary|bsd[{_RAW_GAP}]+(?:[2-4]|two|three|four)[{_RAW_GAP}]+clause|"
+    + "|".join(_raw(keyword) for _, keyword, _ in SENTENCES)
+    + rf"|(?<![A-Za-z0-9])(?:{'|'.join(_raw(words) for _, words, _ in _VERSIONED)})"
+    + _raw(rf"|(?:under|by|the|of) (?:{'|'.join(words for _, words, _ in _PLAIN)})(?![A-Za-z0-9])")
 )
 
 
