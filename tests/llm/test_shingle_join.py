@@ -105,3 +105,9 @@ def test_sets_that_share_only_common_shingles_meet(spark):
     sets = spark.createDataFrame([(i, 400, s, bytes(8)) for i, s in enumerate(sketches)], "id long, n long, sketch array<long>, bits binary")
     met = connected_components(shingle_join._candidates(sets, 75)).collect()
     assert {r["node"] for r in met if r["component"] == 0} == set(range(301))
+
+
+def test_rows_without_an_identifier_stay(spark):
+    rows = [(None, "one two three four five six"), (None, None), (1, "one two three four five six"), (2, "one two three four five six")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 1]

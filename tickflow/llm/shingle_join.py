@@ -241,7 +241,10 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 75, til
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 75) -> DataFrame:
-    """The rows of ``docs`` that name their class of similar documents, with all their columns."""
-    names = similar_documents(docs, width=width, percent=percent).where("doc_id = component_id")
+    """The rows of ``docs`` that name their class of similar documents, with all their columns.
+
+    Rows without a doc_id cannot be named, so all of them stay.
+    """
+    names = similar_documents(docs, width=width, percent=percent).where("doc_id is null or doc_id = component_id")
     names = names.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(names, docs["doc_id"] == names["_kept_id"], "left_semi")
+    return docs.join(names, docs["doc_id"].eqNullSafe(names["_kept_id"]), "left_semi")
