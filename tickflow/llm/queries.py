@@ -15,6 +15,7 @@ from tickflow.llm.packing import pack_documents
 from tickflow.llm.page_text import extract_main_text
 from tickflow.llm.pieces import encode_texts, load_model
 from tickflow.llm.quality import quality_scores
+from tickflow.llm.repeats import remove_repeated_passages
 from tickflow.llm.secrets import secret_digests
 from tickflow.llm.shingle_join import similar_documents
 from tickflow.sources.tables import read_table
@@ -45,6 +46,13 @@ def identical_texts(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the passages of 200 bytes or more removed that occur elsewhere."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"), min_bytes=200)
+    length = F.octet_length("kept") + F.col("n_removed")
+    return cut.select("doc_id", length.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(read_table(spark, folder, "pages"))
