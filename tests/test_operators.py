@@ -271,7 +271,7 @@ def test_display_rounding_is_half_even_on_binary_value():
 
 
 def test_partition_min_watermark_waits_for_every_partition(spark):
-    from tickflow.operators.eventtime import with_partition_min_watermark
+    from tickflow.operators.partition_watermark import with_partition_min_watermark
 
     # made-up arrivals: partition 0 runs ahead, partition 1 lags, both deliver eventually
     rows = [
@@ -291,7 +291,7 @@ def test_partition_min_watermark_waits_for_every_partition(spark):
 
 
 def test_partition_min_watermark_counts_earlier_rows_of_the_same_millisecond(spark):
-    from tickflow.operators.eventtime import with_partition_min_watermark
+    from tickflow.operators.partition_watermark import with_partition_min_watermark
 
     # made-up arrivals: two records in the same millisecond, partition 0 before partition 1
     rows = [
@@ -343,3 +343,29 @@ def test_numbers_in_text_fields_and_truncated_fractions(spark):
     rows = parse_records(records_df(spark, [(0, i, 1, (body % c).encode()) for i, c in enumerate(raw)])).orderBy("msg_offset").collect()
     assert [r.code for r in rows] == ["1.0", "17", "true", "1.50", "-0.25", "1.5", "100.0", "5.0E7"]
     assert {(r.trade_timestamp, r.sequential_id) for r in rows} == {(1, -7)}
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_partition_min_watermark_equals_a_plain_walk(spark, partitions):
+    import random
+
+    from tickflow.operators.partition_watermark import with_partition_min_watermark
+
+    rng = random.Random(partitions)
+    rows = [("A", 1, 1, "BID", rng.randint(0, 10**6), n, rng.randint(0, 200_000)) for n in range(600)]
+    df = _trades(spark, rows).withColumn("msg_partition", (F.col("sequential_id") % partitions).cast("int"))
+    tops, want = {0: 77} if partitions == 1 else {}, {}
+    start = spark.createDataFrame(list(tops.items()), "msg_partition int, top long")
+    for r in sorted(df.collect(), key=lambda r: (r.arrival_ms, r.msg_partition, r.msg_offset)):
+        want[r.sequential_id] = min(tops.values()) - 5 if len(tops) == partitions else None
+        tops[r.msg_partition] = max(r.trade_timestamp, tops.get(r.msg_partition, r.trade_timestamp))
+    got = with_partition_min_watermark(df, 5, partitions, start).collect()
+    assert {r.sequential_id: r.watermark_ms for r in got} == want
+
+
+def test_partition_min_watermark_plan_does_not_grow_with_partitions(spark):
+    from tickflow.operators.partition_watermark import with_partition_min_watermark
+
+    df = _trades(spark, [("A", 1, 1, "BID", 1, 1, 1)])
+    plans = [with_partition_min_watermark(df, 5, n)._jdf.queryExecution().optimizedPlan().treeString() for n in (3, 300)]
+    assert plans[0].count("\n") == plans[1].count("\n")

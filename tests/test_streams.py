@@ -84,3 +84,11 @@ def test_stream_source_reads_every_record_once(spark, folder):
     want = spark.read.parquet(os.path.join(folder, "trade_messages.parquet")).dropDuplicates(["msg_partition", "msg_offset"])
     assert got.count() == want.count()
     assert streams.stream_source_records(spark, folder, starting="latest").count() == 0
+
+
+def test_stream_with_partition_watermark_equals_batch(spark, folder):
+    _same(
+        streams.stream_partition_watermark_ranking(spark, folder),
+        reports.partition_watermark_ranking(spark, folder),
+        ["window_start", "code"],
+    )

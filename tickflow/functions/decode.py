@@ -163,6 +163,15 @@ def parse_records(records: DataFrame, with_coercions: bool = False, keep_value:
     return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
+def parse_once(records: DataFrame) -> DataFrame:
+    """``parse_records`` with whole-row repeats removed afterwards.
+
+    Only rejected records keep their raw bytes, so no accepted record's JSON is shuffled.
+    """
+    value = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return parse_records(records).withColumn("value", value).dropDuplicates(["msg_partition", "msg_offset"])
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Accepted records as typed trades (TRADE_COLUMNS).  Narrow: no shuffle."""
     return parse_records(records, keep_value=False).where(F.col("reason").isNull()).select(*TRADE_COLUMNS)

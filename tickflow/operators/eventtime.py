@@ -47,48 +47,6 @@ def with_watermark(trades: DataFrame, delay_ms: int, col: str = "watermark_ms")
     return out.withColumn(col, behind(F.col("_max_before"), delay_ms)).drop("_max_before")
 
 
-def with_partition_min_watermark(trades: DataFrame, delay_ms: int, col: str = "watermark_ms") -> DataFrame:
-    """Add the watermark of a consumer that tracks each topic partition separately
-    and takes the minimum, with no idleness handling.
-
-    For each record: for every topic partition, the greatest trade_timestamp
-    among that partition's records strictly earlier in arrival order
-    (arrival_ms, msg_partition, msg_offset); the watermark is the smallest of
-    these minus the delay, and null until every partition has delivered a
-    record.  Earlier milliseconds come from one running maximum per topic
-    partition over the per-millisecond table, the record's own millisecond
-    from a window over that millisecond's rows.  The partition list is collected
-    (it is as long as the topic has partitions).
-    """
-    from pyspark.sql import Window
-
-    parts = sorted(r[0] for r in trades.select("msg_partition").distinct().collect())
-    mine = [F.when(F.col("msg_partition") == p, F.col("trade_timestamp")) for p in parts]
-    per_ms = trades.groupBy("arrival_ms").agg(*[F.max(m).alias(f"_pm{i}") for i, m in enumerate(mine)])
-    for i in range(len(parts)):
-        per_ms = running_max(per_ms, "arrival_ms", [], F.col(f"_pm{i}"), f"_pb{i}", widths=(1_000, 60_000))
-    snapshot = per_ms.select("arrival_ms", *[f"_pb{i}" for i in range(len(parts))])
-    same_ms = Window.partitionBy("arrival_ms").orderBy("msg_partition", "msg_offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    rows = trades.select("*", *[F.max(m).over(same_ms).alias(f"_pr{i}") for i, m in enumerate(mine)])
-    joined = rows.join(snapshot, on="arrival_ms", how="left")
-    best = [F.greatest(F.col(f"_pb{i}"), F.col(f"_pr{i}")) for i in range(len(parts))]
-    complete = F.lit(True)
-    for b in best:
-        complete = complete & b.isNotNull()
-    low = F.least(*best) if len(best) > 1 else best[0]
-    out = joined.withColumn(col, F.when(complete, behind(low, delay_ms)))
-    return out.drop(*[c for c in out.columns if c.startswith(("_pb", "_pr"))])
-
-
-def partition_min_close(trades: DataFrame, delay_ms: int) -> Column:
-    """Final watermark of the per-partition consumer as a scalar subquery column:
-    smallest per-partition greatest trade_timestamp, minus the delay."""
-    per_part = trades.groupBy("msg_partition").agg(F.max("trade_timestamp").alias("m"))
-    return per_part.select(behind(F.min("m"), delay_ms)).scalar()
-
-
 def pane_start(ts: Column, slide_ms: int) -> Column:
     return F.coalesce(F.try_subtract(ts, F.pmod(ts, F.lit(slide_ms))), ts)
 

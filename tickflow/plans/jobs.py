@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.decode import TRADE_COLUMNS, parse_records
+from tickflow.functions.decode import TRADE_COLUMNS, parse_once
 from tickflow.operators.totals import utc_day
 from tickflow.params import JobParams
 from tickflow.plans import trades as plan
@@ -79,7 +79,7 @@ def land_trades(records: DataFrame, trades_path: str, quarantine_path: str) -> t
     overlapping records again adds nothing.  Copies under new offsets are kept,
     since replays need the arrival order.
     """
-    parsed = parse_records(plan.records_once(records)).persist()
+    parsed = parse_once(records).persist()
     try:
         trades = parsed.where(F.col("reason").isNull()).select(
             *TRADE_COLUMNS, utc_day(F.col("trade_timestamp")).alias("day")

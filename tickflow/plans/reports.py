@@ -30,7 +30,7 @@ from tickflow.operators.totals import (
     window_totals,
     with_metric,
 )
-from tickflow.params import JobParams
+from tickflow.params import JobParams, materialize
 from tickflow.plans import trades as plan
 from tickflow.sources.tables import daily_totals, ranking_posts, trade_records
 
@@ -269,12 +269,14 @@ def partition_watermark_ranking(spark: SparkSession, folder: str, params: JobPar
     over topic partitions of each one's greatest event time, with no idleness
     handling.  A partition that lags or falls silent holds every window open."""
     from tickflow.operators.dedup import ttl_dedup
-    from tickflow.operators.eventtime import partition_min_close, with_partition_min_watermark
+    from tickflow.operators.partition_watermark import partition_min_close, with_partition_min_watermark
 
-    trades = plan.decoded_trades(trade_records(spark, folder))
-    kept = ttl_dedup(with_partition_min_watermark(trades, params.delay_ms), params.ttl_ms)
+    records = trade_records(spark, folder)
+    partitions = records.select("msg_partition").distinct().count()
+    trades = materialize(plan.decoded_trades(records))
+    kept = ttl_dedup(with_partition_min_watermark(trades, params.delay_ms, partitions), params.ttl_ms)
     totals = with_metric(window_totals(kept, params))
-    totals = totals.where(F.col("window_end") <= partition_min_close(trades, params.delay_ms))
+    totals = totals.where(F.col("window_end") <= partition_min_close(trades, params.delay_ms, partitions))
     return plan.rank_flat(totals, params)
 
 

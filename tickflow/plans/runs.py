@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.decode import TRADE_COLUMNS, parse_records
+from tickflow.functions.decode import TRADE_COLUMNS, parse_once
 from tickflow.operators.dashboard import validate_posts
 from tickflow.operators.eventtime import with_watermark
 from tickflow.operators.totals import utc_day
@@ -60,25 +60,27 @@ def rewindowed_ranking_job(spark: SparkSession, folder: str, params: JobParams =
     also appended to a text output; rejected records go to a quarantine and their number
     to the log.  Returns the lines with their windows."""
     work = new_work_dir(spark, "rewindowed-job")
-    records = _records(spark, folder)
-    quarantine_records(records, os.path.join(work, "quarantine"))
-    lines = materialize(plan.rewindowed_lines(plan.rewindowed_ranking(records, params)))
+    parsed = materialize(parse_once(_records(spark, folder)))
+    quarantine(parsed, os.path.join(work, "quarantine"))
+    trades = parsed.where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
+    ranked = plan.rewindowed_from(materialize(with_watermark(trades, params.delay_ms)), params)
+    lines = materialize(plan.rewindowed_lines(ranked))
     lines.select("line").write.text(os.path.join(work, "lines"))
     return lines
 
 
-def quarantine_records(records: DataFrame, path: str) -> DataFrame:
-    """Write the records that the decoder rejects, raw bytes unchanged, and log how many."""
-    bad = parse_records(records).where(F.col("reason").isNotNull())
-    plan.records_once(bad).select("msg_partition", "msg_offset", "msg_ts", "value").write.parquet(path)
-    rejected = records.sparkSession.read.parquet(path)
+def quarantine(parsed: DataFrame, path: str) -> DataFrame:
+    """Write the records that the decoder rejected, raw bytes unchanged, and log how many."""
+    bad = parsed.where(F.col("reason").isNotNull())
+    bad.select("msg_partition", "msg_offset", "msg_ts", "value").write.parquet(path)
+    rejected = parsed.sparkSession.read.parquet(path)
     log.info("%d records rejected, kept in %s", rejected.count(), path)
     return rejected
 
 
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of the feed: records the decoder rejects, raw bytes unchanged."""
-    return quarantine_records(_records(spark, folder), os.path.join(new_work_dir(spark, "rejected"), "quarantine"))
+    return quarantine(parse_once(_records(spark, folder)), os.path.join(new_work_dir(spark, "rejected"), "quarantine"))
 
 
 def checked_posts(spark: SparkSession, folder: str) -> DataFrame:

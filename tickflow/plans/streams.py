@@ -33,6 +33,7 @@ def run_trade_job(
     restarted: bool = False,
     name: str = "trade-stream",
     interval_ms: int = REPLAY_INTERVAL_MS,
+    partitions: int | None = None,
 ) -> TradeStreamJob:
     """Replay the feed through ``TradeStreamJob``; with ``restarted`` a new job takes over
     the checkpoint after each interval."""
@@ -41,7 +42,7 @@ def run_trade_job(
 
     def new_job() -> TradeStreamJob:
         out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-        return TradeStreamJob(out, checkpoint, params or JobParams(), outputs)
+        return TradeStreamJob(out, checkpoint, params or JobParams(), outputs, partitions=partitions)
 
     job = new_job()
     for _ in spool_by_arrival(trade_records(spark, folder), spool, interval_ms):
@@ -116,6 +117,14 @@ def stream_aligned_ranking_restarted(spark: SparkSession, folder: str) -> DataFr
     return job.read_output(spark, "rankings").select(*RANKING_COLUMNS)
 
 
+def stream_partition_watermark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligned rankings of a stream whose watermark is the least over the topic's partitions,
+    so that a lagging partition loses no trades; a new job takes over after each interval."""
+    partitions = trade_records(spark, folder).select("msg_partition").distinct().count()
+    job = run_trade_job(spark, folder, ("rankings",), restarted=True, name="partition-stream", partitions=partitions)
+    return job.read_output(spark, "rankings").select(*RANKING_COLUMNS)
+
+
 def stream_rewindowed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Twice-windowed ranking lines appended by the streaming job."""
     job = run_trade_job(spark, folder, ("lines",), name="rewindowed-stream")

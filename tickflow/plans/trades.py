@@ -259,7 +259,11 @@ def rank_rewindowed(outer: DataFrame, params: JobParams) -> DataFrame:
 
 def rewindowed_ranking(records: DataFrame, params: JobParams, closed_only: bool = True) -> DataFrame:
     """The twice-windowed ranking: rows per (outer window, inner window, code)."""
-    trades = watermarked_trades(records, params)
+    return rewindowed_from(watermarked_trades(records, params), params, closed_only)
+
+
+def rewindowed_from(trades: DataFrame, params: JobParams, closed_only: bool = True) -> DataFrame:
+    """``rewindowed_ranking`` of decoded trades that carry their watermark."""
     if closed_only:
         inner = closed_inner_totals(trades, params)
     else:

@@ -4,9 +4,9 @@
 ``foreachBatch`` sink applies the batch operators to each micro-batch and keeps
 the job's state in tables under a state folder next to the checkpoint:
 
-* ``progress``  -- the greatest event time and arrival seen so far.  The watermark
-  a trade meets is that maximum from earlier batches combined with the running
-  maximum of earlier arrivals inside its own batch, so lateness is judged per
+* ``progress``  -- per topic partition, the greatest event time seen so far, and the last
+  arrival.  The watermark a trade meets follows from these maxima of earlier batches and
+  the running maxima of earlier arrivals inside its own batch, so lateness is judged per
   trade at its arrival (a plain micro-batch watermark would judge a whole batch
   by the previous batch's maximum).
 * ``dedup``     -- (code, sequential_id) and last kept arrival of the keys whose
@@ -41,9 +41,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.decode import TRADE_COLUMNS, parse_records
+from tickflow.functions.decode import TRADE_COLUMNS, parse_once
 from tickflow.operators.dedup import ttl_dedup
-from tickflow.operators.eventtime import behind, distinct_records, open_windows, pane_start, with_watermark
+from tickflow.operators.eventtime import behind, open_windows, pane_start, with_watermark
+from tickflow.operators.partition_watermark import with_partition_min_watermark
 from tickflow.operators.totals import (
     TOTAL_COLUMNS,
     PARTIAL,
@@ -93,6 +94,9 @@ class TradeStreamJob:
     """Streaming ranking job writing the selected ``outputs`` under ``out_dir``.
 
     ``topic``: connector options of the topic that ranking records are sent to.
+    ``partitions``: how many partitions the trade topic has.  If given, the watermark is the
+    least over them, so that a lagging partition loses no trades; else the greatest event
+    time of all sets it.
     """
 
     out_dir: str
@@ -100,6 +104,7 @@ class TradeStreamJob:
     params: JobParams = field(default_factory=JobParams)
     outputs: tuple[str, ...] = ("rankings",)
     topic: dict[str, str] | None = None
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         unknown = set(self.outputs) - set(OUTPUTS)
@@ -144,7 +149,7 @@ class TradeStreamJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         p = self.params
-        parsed = parse_records(distinct_records(batch)).persist()
+        parsed = parse_once(batch).persist()
         try:
             self._process(spark, parsed, batch_id, p)
         finally:
@@ -158,22 +163,21 @@ class TradeStreamJob:
         if "landed_trades" in self.outputs:
             self._write(trades.withColumn("day", utc_day(F.col("trade_timestamp"))), self.output_path("landed_trades"), batch_id)
 
-        stats = trades.agg(
+        by_partition = trades.groupBy("msg_partition").agg(
             F.max("trade_timestamp").alias("top"), F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last")
-        ).first()
+        )
+        stats = by_partition.collect()
         progress = self._left_before(spark, "progress", batch_id)
-        prior_max, prior_clock = progress.first() if progress is not None else (None, None)
-        new_max = max((t for t in (prior_max, stats["top"]) if t is not None), default=None)
-        clock = max((t for t in (prior_clock, stats["last"]) if t is not None), default=None)
-
-        # watermark met by each trade: earlier batches, then earlier arrivals in this batch
-        watermarked = with_watermark(trades, p.delay_ms)
-        if prior_max is not None:
-            watermarked = watermarked.withColumn(
-                "watermark_ms", F.greatest(F.col("watermark_ms"), behind(F.lit(prior_max), p.delay_ms))
-            )
-
-        live = self._live_keys(spark, batch_id, stats["first"])
+        before = progress.collect() if progress is not None else []
+        tops = {r["msg_partition"]: r["top"] for r in before}
+        prior_max, prior_clock = self._reached(tops), max((r["clock_ms"] for r in before), default=None)
+        watermarked = self._watermarked(trades, tops)
+        for r in stats:
+            tops[r["msg_partition"]] = max(r["top"], tops.get(r["msg_partition"], r["top"]))
+        new_max = self._reached(tops)
+        clock = max((t for t in (prior_clock, *(r["last"] for r in stats)) if t is not None), default=None)
+
+        live = self._live_keys(spark, batch_id, min((r["first"] for r in stats), default=None))
         kept = self._dedup(watermarked, live).persist()
         try:
             keys = kept.select("code", "sequential_id", "arrival_ms")
@@ -188,9 +192,28 @@ class TradeStreamJob:
                 self._publish_due(spark, kept, batch_id, prior_clock, clock)
         finally:
             kept.unpersist()
-        self._save(spark.createDataFrame([(new_max, clock)], "max_ts bigint, clock_ms bigint"), "progress", batch_id)
+        reached = [(partition, top, clock) for partition, top in tops.items()]
+        self._save(spark.createDataFrame(reached, "msg_partition int, top bigint, clock_ms bigint"), "progress", batch_id)
         self._drop_old_snapshots(spark, batch_id)
 
+    def _reached(self, tops: dict[int, int]) -> int | None:
+        """The event time that the watermark trails, from the partitions' maxima."""
+        if self.partitions is None:
+            return max(tops.values(), default=None)
+        return min(tops.values()) if len(tops) == self.partitions else None
+
+    def _watermarked(self, trades: DataFrame, tops: dict[int, int]) -> DataFrame:
+        """Trades with the watermark met on arrival; ``tops`` are the maxima of earlier batches."""
+        delay = self.params.delay_ms
+        if self.partitions is not None:
+            start = trades.sparkSession.createDataFrame(list(tops.items()), "msg_partition int, top long")
+            return with_partition_min_watermark(trades, delay, self.partitions, start)
+        watermarked = with_watermark(trades, delay)
+        if not tops:
+            return watermarked
+        earlier = behind(F.lit(max(tops.values())), delay)
+        return watermarked.withColumn("watermark_ms", F.greatest(F.col("watermark_ms"), earlier))
+
     def _live_keys(self, spark: SparkSession, batch_id: int, first_arrival: int | None) -> DataFrame | None:
         """Last kept arrival of each key whose retention reaches into this batch."""
         seen = self._left_before(spark, "dedup", batch_id)
