@@ -369,3 +369,16 @@ def test_partition_min_watermark_plan_does_not_grow_with_partitions(spark):
     df = _trades(spark, [("A", 1, 1, "BID", 1, 1, 1)])
     plans = [with_partition_min_watermark(df, 5, n)._jdf.queryExecution().optimizedPlan().treeString() for n in (3, 300)]
     assert plans[0].count("\n") == plans[1].count("\n")
+
+
+def test_crowded_keys_are_kept_like_walked_ones(spark):
+    import random
+
+    rng = random.Random(2)
+    # made-up copies: a trade repeated all the time, one with long pauses, ordinary ones
+    rows = [("HOT", 1, 1, "BID", 0, 1, rng.randint(-50_000, 50_000)) for _ in range(1500)]
+    rows += [("GAPS", 1, 1, "BID", 0, 2, 100 * n * n) for n in range(60)] + [("EDGE", 1, 1, "BID", 0, 3, 1000 * n) for n in range(40)]
+    rows += [("FEW", 1, 1, "BID", 0, n, 7 * n) for n in range(30)] * 2
+    df = _trades(spark, rows)
+    walked, spread = (sorted(map(tuple, ttl_dedup(df, 1000, crowd=crowd).collect())) for crowd in (None, 10))
+    assert spread == walked and len(walked) > 200

@@ -12,7 +12,8 @@ Both start with a partial aggregation on (code, sequential_id, arrival_ms) that
 keeps the first record of each arrival millisecond, so exact repeats and copies of
 the same millisecond collapse early.  The retention rule then keeps each key's first
 copy and walks, in arrival order, only copies that came a full retention later.  The
-walk remembers one kept arrival, however many copies a key has.
+walk remembers one kept arrival, however many copies a key has.  Keys with more copies
+than a task should see can be spread over many (``crowd``).
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.operators.retention import kept_chain
+from tickflow.params import materialize
+
 # Executors get the walk with the job and need no install of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,13 +71,13 @@ def _passing(ttl_ms: int, key) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return walk
 
 
-def _kept(trades: DataFrame, ttl_ms: int, key) -> DataFrame:
+def _kept(arrivals: DataFrame, ttl_ms: int, key) -> DataFrame:
     """Kept copies with ``readmitted``: whether an earlier copy of the key was kept.
 
-    Both parts read the same shuffled rows.
+    Takes the result of ``_first_per_arrival``; both parts read the same shuffled rows.
     """
     copies = Window.partitionBy(*key).orderBy("arrival_ms")
-    seen = _first_per_arrival(trades, key).withColumn("_first", F.first("arrival_ms").over(copies))
+    seen = arrivals.withColumn("_first", F.first("arrival_ms").over(copies))
     later = seen.where(F.col("arrival_ms") >= F.col("_first") + F.lit(ttl_ms))
     readmitted = later.repartition(*key).sortWithinPartitions(*key, "arrival_ms").mapInArrow(_passing(ttl_ms, key), later.schema)
     first = seen.where(F.col("arrival_ms") == F.col("_first"))
@@ -84,9 +88,24 @@ def _kept(trades: DataFrame, ttl_ms: int, key) -> DataFrame:
     )
 
 
-def ttl_dedup(trades: DataFrame, ttl_ms: int, key=KEY) -> DataFrame:
-    """Trades kept by the retention rule, one row each, columns kept."""
-    return _kept(trades, ttl_ms, key).select(*trades.columns)
+def ttl_dedup(trades: DataFrame, ttl_ms: int, key=KEY, crowd: int | None = None) -> DataFrame:
+    """Trades kept by the retention rule, one row each, columns kept.
+
+    With ``crowd``, keys with copies in more arrival milliseconds than that are not walked
+    but resolved by ``kept_chain``, over many tasks.
+    """
+    arrivals = _first_per_arrival(trades, key)
+    if crowd is None:
+        return _kept(arrivals, ttl_ms, key).select(*trades.columns)
+    arrivals = materialize(arrivals)
+    crowded = materialize(arrivals.groupBy(*key).count().where(F.col("count") > crowd).select(*key))
+    if crowded.isEmpty():
+        return _kept(arrivals, ttl_ms, key).select(*trades.columns)
+    walked = _kept(arrivals.join(crowded, [*key], "left_anti"), ttl_ms, key)
+    many = arrivals.join(crowded, [*key], "left_semi")
+    kept = kept_chain(many.select(*key, F.col("arrival_ms").alias("at")), ttl_ms, key).withColumnRenamed("at", "arrival_ms")
+    spread = many.join(kept, [*key, "arrival_ms"], "left_semi").select(*key, "arrival_ms", "_r.*")
+    return walked.select(*trades.columns).unionByName(spread.select(*trades.columns))
 
 
 def ttl_dedup_flags(trades: DataFrame, ttl_ms: int, key=KEY) -> DataFrame:
@@ -95,7 +114,7 @@ def ttl_dedup_flags(trades: DataFrame, ttl_ms: int, key=KEY) -> DataFrame:
     ``readmitted`` marks a kept copy of a key that was kept before.  Expects one
     row per record (exact repeats removed).
     """
-    kept = _kept(trades, ttl_ms, key).select("msg_partition", "msg_offset", "readmitted")
+    kept = _kept(_first_per_arrival(trades, key), ttl_ms, key).select("msg_partition", "msg_offset", "readmitted")
     flagged = trades.join(kept, ["msg_partition", "msg_offset"], "left")
     return flagged.select(
         *trades.columns,

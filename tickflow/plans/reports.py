@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.decode import TRADE_COLUMNS, parse_records
 from tickflow.functions.render import display_number
 from tickflow.operators import dashboard
+from tickflow.operators.dedup import ttl_dedup
 from tickflow.operators.eventtime import closed_by, explode_windows
 from tickflow.operators.ranking import rank_by_metric
 from tickflow.operators.totals import (
@@ -35,6 +36,8 @@ from tickflow.plans import trades as plan
 from tickflow.sources.tables import daily_totals, ranking_posts, trade_records
 
 DEFAULT = JobParams()
+# Arrivals of one trade that a single task walks; trades with more are spread over many tasks.
+CROWD = 100_000
 HOURLY = JobParams(size_ms=300 * 60_000, slide_ms=60 * 60_000)
 
 # --- decoding -----------------------------------------------------------------
@@ -103,7 +106,8 @@ def first_trade_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Trades kept by the 10-minute retention dedup on arrival time."""
-    return plan.retained_trades(trade_records(spark, folder), DEFAULT).select(*TRADE_COLUMNS)
+    trades = plan.decoded_trades(trade_records(spark, folder))
+    return ttl_dedup(trades, DEFAULT.ttl_ms, crowd=CROWD).select(*TRADE_COLUMNS)
 
 
 def copies_removed(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +142,6 @@ def open_trade_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def fired_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows the live job fired (closed by the final watermark), with codes and trades."""
-    from tickflow.operators.dedup import ttl_dedup
 
     trades = plan.watermarked_trades(trade_records(spark, folder), DEFAULT)
     pairs = plan.trade_windows(ttl_dedup(trades, DEFAULT.ttl_ms), DEFAULT).where(F.col("open"))
@@ -268,7 +271,6 @@ def partition_watermark_ranking(spark: SparkSession, folder: str, params: JobPar
     """The aligned ranking judged by a per-partition consumer's watermark: the minimum
     over topic partitions of each one's greatest event time, with no idleness
     handling.  A partition that lags or falls silent holds every window open."""
-    from tickflow.operators.dedup import ttl_dedup
     from tickflow.operators.partition_watermark import partition_min_close, with_partition_min_watermark
 
     records = trade_records(spark, folder)
