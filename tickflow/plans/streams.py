@@ -2,27 +2,32 @@
 
 Each function replays ``trade_messages`` from a table folder as a stream in
 arrival order (one arrival interval per micro-batch), runs the streaming job to
-the end of the input, and returns what its sink holds.  After each interval the query
-ends and is started again on its checkpoint; the restart variants also replace the job,
-as a new process would.  Working folders are fresh per call, under the session's
-checkpoint folder.
+the end of the input, and returns what its sink holds.  One query does the whole replay;
+in the restart variants it ends after each interval and a new job takes over its
+checkpoint, as a new process would.  Working folders are fresh per call, under the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.decode import decode
 from tickflow.params import JobParams, new_work_dir
 from tickflow.plans.trades import RANKING_COLUMNS
-from tickflow.sources.stream import replay_stream, skipped, spool_by_arrival
-from tickflow.sources.tables import trade_records
-from tickflow.streaming.clock_dedup import OUTPUT_SCHEMA, clock_dedup
+from tickflow.sources.archive import archive_stream, arrival_span
+from tickflow.sources.tables import table_path, trade_records
+from tickflow.streaming.clock_dedup import OUTPUT_SCHEMA, STATE_STORE, clock_dedup
 from tickflow.streaming.trade_job import TradeStreamJob
 
 REPLAY_INTERVAL_MS = 2 * 60 * 60_000
+# A finite replay ends with its data; state that expires by the clock would run empty batches forever.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def run_trade_job(
@@ -38,19 +43,31 @@ def run_trade_job(
     """Replay the feed through ``TradeStreamJob``; with ``restarted`` a new job takes over
     the checkpoint after each interval."""
     work = new_work_dir(spark, name)
-    spool = os.path.join(work, "spool")
 
     def new_job() -> TradeStreamJob:
         out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
         return TradeStreamJob(out, checkpoint, params or JobParams(), outputs, partitions=partitions)
 
+    archive, span = table_path(folder, "trade_messages"), arrival_span(trade_records(spark, folder))
     job = new_job()
-    for _ in spool_by_arrival(trade_records(spark, folder), spool, interval_ms):
-        job = new_job() if restarted else job
-        job.start(replay_stream(spark, spool)).awaitTermination()
+    if not restarted:
+        query = job.start(archive_stream(spark, archive, span, step_ms=interval_ms), available_now=False, interval="0 seconds")
+        read_all(query)
+        return job
+    for until in [*range(span[0] + interval_ms, span[1], interval_ms), span[1]]:
+        job = new_job()
+        job.start(archive_stream(spark, archive, (span[0], until))).awaitTermination()
     return job
 
 
+def read_all(query: StreamingQuery) -> None:
+    """Let a query run until its source has nothing more, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def append_to_table(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append what ``stream`` holds now to a Parquet table, then stop."""
     writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
@@ -64,17 +81,11 @@ def stream_source_records(spark: SparkSession, folder: str, starting: str = "ear
     records appended after the query starts, so a fixed archive yields none.
     """
     work = new_work_dir(spark, "stream-source")
-    spool, sink, checkpoint = (os.path.join(work, n) for n in ("spool", "sink", "checkpoint"))
-
-    def records() -> DataFrame:
-        return replay_stream(spark, spool).select("msg_partition", "msg_offset", "msg_ts", "value")
-
-    for _ in spool_by_arrival(trade_records(spark, folder), spool, REPLAY_INTERVAL_MS):
-        if starting == "earliest":
-            append_to_table(records(), sink, checkpoint)
-    if starting != "earliest":
-        append_to_table(skipped(records()), sink, checkpoint)
-        append_to_table(records(), sink, checkpoint)
+    sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
+    span = arrival_span(trade_records(spark, folder))
+    records = archive_stream(spark, table_path(folder, "trade_messages"), span, starting, REPLAY_INTERVAL_MS)
+    writer = records.drop("msg_key").writeStream.format("parquet").option("path", sink)
+    read_all(writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
     schema = "msg_partition int, msg_offset bigint, msg_ts timestamp, value binary"
     return spark.read.schema(schema).parquet(sink).dropDuplicates(["msg_partition", "msg_offset"])
 
@@ -82,21 +93,25 @@ def stream_source_records(spark: SparkSession, folder: str, starting: str = "ear
 def stream_clock_dedup(spark: SparkSession, folder: str, ttl_ms: int = 600_000) -> DataFrame:
     """Trades kept by the processing-clock retention dedup over a replay of the feed."""
     work = new_work_dir(spark, "clock-dedup")
-    spool, sink, checkpoint = (os.path.join(work, n) for n in ("spool", "sink", "checkpoint"))
-    # Pending processing-time timeouts would run empty micro-batches forever;
-    # over a finite replay, timeouts are handled with the data batches instead.
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
+    span = arrival_span(trade_records(spark, folder))
+    records = archive_stream(spark, table_path(folder, "trade_messages"), span)
+    with session_settings(spark, STATE_STORE | NO_EMPTY_BATCHES):
+        append_to_table(clock_dedup(decode(records), ttl_ms), sink, checkpoint)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold while a query is started and run."""
+    old = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        for _ in spool_by_arrival(trade_records(spark, folder), spool, REPLAY_INTERVAL_MS):
-            append_to_table(clock_dedup(decode(replay_stream(spark, spool)), ttl_ms), sink, checkpoint)
+        yield
     finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def stream_scheduled_ranking(spark: SparkSession, folder: str) -> DataFrame:

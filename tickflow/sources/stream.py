@@ -6,16 +6,13 @@ from.
 
 * ``topic_stream``: the live message topic (Kafka), from the earliest or the
   latest offsets.  Offsets are tracked in the query's checkpoint.
-* ``replay_stream``: an archived copy of the topic, replayed in arrival order.
-  ``spool_by_arrival`` appends one arrival interval after another to a folder; after
-  each, the caller lets its query read what is new as one micro-batch.
+* ``replay_stream``: a folder to which files of records are added, read through Spark.
+
+An archive of the topic is replayed in arrival order by ``tickflow.sources.archive``.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType, TimestampType
@@ -64,23 +61,6 @@ def write_topic(records: DataFrame, options: dict[str, str], connector: str = "k
     keyed.write.format(connector).options(**options).mode("append").save()
 
 
-def spool_by_arrival(records: DataFrame, spool_dir: str, interval_ms: int = 30 * 60_000) -> Iterator[int]:
-    """Append archived records to ``spool_dir``, one arrival interval after another.
-
-    Yields the start of each interval once it is written.  The list of intervals is as
-    long as the archive's time span; each is read by its arrival times, so files and row
-    groups outside it are skipped.
-    """
-    interval = F.floor(F.unix_millis("msg_ts") / F.lit(interval_ms)) * F.lit(interval_ms)
-    starts = sorted(r[0] for r in records.select(interval).distinct().collect())
-    for start in starts:
-        arrived = (F.col("msg_ts") >= F.timestamp_millis(F.lit(start))) & (
-            F.col("msg_ts") < F.timestamp_millis(F.lit(start + interval_ms))
-        )
-        records.select(*RECORD_SCHEMA.names).where(arrived).write.mode("append").parquet(spool_dir)
-        yield start
-
-
 def replay_stream(spark: SparkSession, spool_dir: str) -> DataFrame:
     """Stream the records in ``spool_dir``: all that a query has not read yet in one micro-batch."""
     return spark.readStream.schema(RECORD_SCHEMA).parquet(spool_dir)

@@ -7,8 +7,8 @@ Because it follows the processing clock, its result depends on when records
 are processed (a fast replay keeps only first copies).  For results that depend
 on the data alone, the arrival-time retention of the trade job is used.
 
-Runs as a native stateful streaming operator (``applyInPandasWithState``) with
-a processing-time timeout that releases each key's state after the retention.
+Runs as a native stateful operator (``transformWithState``).  A key's state expires on its
+own after the retention, which needs the RocksDB state store (``STATE_STORE``).
 """
 
 from __future__ import annotations
@@ -19,44 +19,46 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tickflow.functions.decode import TRADE_COLUMNS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "kept_at_ms long"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 OUTPUT_SCHEMA = (
     "code string, trade_price double, trade_volume double, trade_timestamp long, ask_bid string, "
     "sequential_id long, msg_partition int, msg_offset long, arrival_ms long"
 )
 
 
-def _dedup_group(ttl_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        now = state.getCurrentProcessingTimeMs()
-        if state.exists and now - state.get[0] < ttl_ms:
-            return
-        first = rows.sort_values(["arrival_ms", "msg_partition", "msg_offset"], kind="stable").head(1)
-        state.update((now,))
-        state.setTimeoutDuration(ttl_ms)
-        yield first[list(TRADE_COLUMNS)]
+class RetainedTrades(StatefulProcessor):
+    """Lets the first copy of a trade pass and drops others until its retention is over."""
 
-    return step
+    def __init__(self, ttl_ms: int):
+        self.ttl_ms = ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.kept = handle.getValueState("kept", "kept boolean", ttlDurationMs=self.ttl_ms)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        order = ["arrival_ms", "msg_partition", "msg_offset"]
+        first = None
+        for batch in rows:
+            batch = batch if first is None else pd.concat([first, batch])
+            first = batch.sort_values(order, kind="stable").head(1)
+        if first is not None and not self.kept.exists():
+            self.kept.update((True,))
+            yield first[list(TRADE_COLUMNS)]
+
+    def close(self) -> None:
+        """Nothing to release."""
 
 
 def clock_dedup(trades: DataFrame, ttl_ms: int = 600_000) -> DataFrame:
     """Streaming trades -> kept trades (append mode), keyed on (code, sequential_id)."""
-    return trades.select(*TRADE_COLUMNS).groupBy("code", "sequential_id").applyInPandasWithState(
-        _dedup_group(ttl_ms),
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+    return trades.select(*TRADE_COLUMNS).groupBy("code", "sequential_id").transformWithStateInPandas(
+        RetainedTrades(ttl_ms), outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="ProcessingTime"
     )
