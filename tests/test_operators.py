@@ -13,7 +13,7 @@ from tickflow.functions.render import fixed_text, java_double_text
 from tickflow.operators.dedup import first_arrivals, ttl_dedup
 from tickflow.operators.eventtime import explode_windows, with_watermark
 from tickflow.operators.ranking import rank_by_metric
-from tickflow.operators.totals import as_double, day_totals, exact_sum, merge_aggs, signed_amount, total_aggs, window_totals
+from tickflow.operators.totals import as_double, day_totals, exact_sum, merge_aggs, merged_sum, signed_amount, total_aggs, window_totals
 from tickflow.params import JobParams
 
 P = JobParams()
@@ -345,6 +345,26 @@ def test_numbers_in_text_fields_and_truncated_fractions(spark):
     assert {(r.trade_timestamp, r.sequential_id) for r in rows} == {(1, -7)}
 
 
+def test_only_decimal_text_is_a_number(spark):
+    raw = ["1.5d", "0x1p3", "1.5", " 2e1 ", "-.5", "7.", "Infinity", "1,5"]
+    rows = _decode(spark, [trade_json(price=text) for text in raw])
+    assert [r.trade_price for r in rows] == [0, 0, 1.5, 20, -0.5, 7, 0, 0]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_totals_beyond_the_exact_digits(spark, ansi):
+    df = spark.range(1000).select(F.lit(9e11).alias("v"), (F.col("id") % 7).alias("g")).crossJoin(spark.range(120_000).select())
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        whole = as_double(df.agg(exact_sum(F.col("v")).alias("t")), ["t"]).first().t
+        parts = df.groupBy("g").agg(exact_sum(F.col("v")).alias("t"))
+        merged = as_double(parts.agg(merged_sum("t").alias("t")), ["t"]).first().t
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert whole == pytest.approx(1.08e20, rel=1e-9) and merged == pytest.approx(1.08e20, rel=1e-9)
+
+
 @pytest.mark.parametrize("partitions", [1, 4])
 def test_partition_min_watermark_equals_a_plain_walk(spark, partitions):
     import random

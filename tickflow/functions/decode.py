@@ -28,6 +28,8 @@ DOUBLE_FIELDS = ("trade_price", "trade_volume")
 LONG_FIELDS = ("trade_timestamp", "sequential_id")
 TRADE_FIELDS = ("code", "trade_price", "trade_volume", "trade_timestamp", "ask_bid", "sequential_id")
 
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 REJECT_REASONS = ("null_value", "not_json", "not_object", "missing_key", "non_finite")
 
 TRADE_COLUMNS = (
@@ -92,8 +94,11 @@ def _as_text(name: str) -> Column:
 
 def _as_double(sub: Column) -> Column:
     """Number field as double.  The variant cast parses numeric text and maps
-    true to 1; everything it cannot convert gives 0."""
-    return F.coalesce(F.try_variant_get(sub, "$", "double"), F.lit(0.0))
+    true to 1; everything it cannot convert gives 0, and so does text in other forms
+    than decimal, which the cast would take ("1.5d", "0x1p3")."""
+    text = F.when(_kind(sub) == "string", F.try_variant_get(sub, "$", "string"))
+    usable = F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(True))
+    return F.coalesce(F.when(usable, F.try_variant_get(sub, "$", "double")), F.lit(0.0))
 
 
 def _as_long(sub: Column) -> Column:

@@ -8,7 +8,8 @@ Partial sums have two parts.  Values between 1e-6 and 1e12 are summed exactly as
 DECIMAL(38,18), so usual totals do not depend on the order of summation:
 partitioning, pane merges and micro-batching all give the same bits.  Values
 outside that range, which a decimal would round or refuse, are summed as doubles.
-The parts are added once at the end.
+The parts are added once at the end.  A plain sum of doubles runs beside them and is the
+result where the exact part outgrows its 20 digits before the point.
 
 Sliding windows share their one-minute panes, so totals are first summed per
 (code, pane, open-window count) -- a partial aggregation that shrinks the feed
@@ -29,7 +30,7 @@ SUM_COLUMNS = ("sum_trade_volume", "sum_trade_amount")
 EXACT = "decimal(38,18)"
 
 
-PARTIAL = f"struct<exact:{EXACT},rest:double>"
+PARTIAL = f"struct<exact:{EXACT},rest:double,plain:double>"
 
 
 def exact_sum(value: Column) -> Column:
@@ -37,21 +38,28 @@ def exact_sum(value: Column) -> Column:
     size = F.abs(value)
     usual = (value == 0) | ((size >= 1e-6) & (size < 1e12))
     return F.struct(
-        F.sum(F.when(usual, value.cast(EXACT)).otherwise(F.lit(0).cast(EXACT))).alias("exact"),
+        F.try_sum(F.when(usual, value.cast(EXACT)).otherwise(F.lit(0).cast(EXACT))).alias("exact"),
         F.sum(F.when(usual, F.lit(0.0)).otherwise(value)).alias("rest"),
+        F.sum(value).alias("plain"),
     )
 
 
 def merged_sum(partial: str) -> Column:
     """Sum of partial sums."""
+    exact = F.col(f"{partial}.exact")
     return F.struct(
-        F.sum(f"{partial}.exact").cast(EXACT).alias("exact"), F.sum(f"{partial}.rest").alias("rest")
+        # A part that has outgrown its digits is null, and so is the sum of it and others.
+        F.when(F.count_if(exact.isNull()) == 0, F.try_sum(exact)).try_cast(EXACT).alias("exact"),
+        F.sum(f"{partial}.rest").alias("rest"),
+        F.sum(f"{partial}.plain").alias("plain"),
     )
 
 
 def as_double(df: DataFrame, cols=SUM_COLUMNS) -> DataFrame:
     """Turn partial sums into doubles."""
-    total = {c: (F.col(f"{c}.exact").cast("double") + F.col(f"{c}.rest")).alias(c) for c in cols}
+    total = {
+        c: F.coalesce(F.col(f"{c}.exact").cast("double") + F.col(f"{c}.rest"), F.col(f"{c}.plain")).alias(c) for c in cols
+    }
     return df.select(*[total.get(c, F.col(c)) for c in df.columns])
 
 

@@ -16,13 +16,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickflow.functions.decode import decode
 from tickflow.params import JobParams, new_work_dir
 from tickflow.plans.trades import RANKING_COLUMNS
 from tickflow.sources.archive import archive_stream, arrival_span
-from tickflow.sources.tables import table_path, trade_records
+from tickflow.sources.tables import ranking_posts, table_path, trade_records
 from tickflow.streaming.clock_dedup import OUTPUT_SCHEMA, STATE_STORE, clock_dedup
+from tickflow.streaming.delivery_watch import POST_SCHEMA, DeliveryWatch
 from tickflow.streaming.trade_job import TradeStreamJob
 
 REPLAY_INTERVAL_MS = 2 * 60 * 60_000
@@ -140,6 +142,36 @@ def stream_partition_watermark_ranking(spark: SparkSession, folder: str) -> Data
     return job.read_output(spark, "rankings").select(*RANKING_COLUMNS)
 
 
+def stream_missed_deliveries(spark: SparkSession, folder: str, restarted: bool = False) -> DataFrame:
+    """Rankings of the live job that the dashboard did not receive within a minute.
+
+    Trades and posts are replayed side by side, in steps of the same arrival times."""
+    work = new_work_dir(spark, "delivery-watch")
+    spans = arrival_span(trade_records(spark, folder)), arrival_span(ranking_posts(spark, folder), "received_at")
+    begun = [s for s in spans if s[1]] or [(0, 0)]
+    first, end = min(s[0] for s in begun), max(s[1] for s in begun)
+
+    def sources(until: int, step_ms: int | None = None) -> list[DataFrame]:
+        trades, posts = (table_path(folder, name) for name in ("trade_messages", "ranking_posts"))
+        schema = StructType.fromDDL(POST_SCHEMA)
+        return [
+            archive_stream(spark, trades, (first, until), step_ms=step_ms),
+            archive_stream(spark, posts, (first, until), step_ms=step_ms, schema=schema, time_column="received_at"),
+        ]
+
+    def new_watch() -> DeliveryWatch:
+        return DeliveryWatch(TradeStreamJob(os.path.join(work, "out"), os.path.join(work, "checkpoint")))
+
+    watch = new_watch()
+    if not restarted:
+        read_all(watch.start(*sources(end, REPLAY_INTERVAL_MS), available_now=False, interval="0 seconds"))
+        return watch.read_missed(spark)
+    for until in [*range(first + REPLAY_INTERVAL_MS, end, REPLAY_INTERVAL_MS), end]:
+        watch = new_watch()
+        watch.start(*sources(until)).awaitTermination()
+    return watch.read_missed(spark)
+
+
 def stream_rewindowed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Twice-windowed ranking lines appended by the streaming job."""
     job = run_trade_job(spark, folder, ("lines",), name="rewindowed-stream")

@@ -1,4 +1,4 @@
-"""An archived topic replayed as a stream, straight from its Parquet files.
+"""An archive replayed as a stream in order of arrival, straight from its Parquet files.
 
 The source keeps its own offsets: the arrival time up to which records were handed out.
 A micro-batch reads the row groups that hold its arrival range, in parallel, and nothing
@@ -16,13 +16,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+from tickflow.sources.stream import RECORD_SCHEMA
 
 # Executors get the source with the job and need no install of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FORMAT = "trade_archive"
-SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp, msg_key binary, value binary"
-COLUMNS = ("msg_partition", "msg_offset", "msg_ts", "msg_key", "value")
+FORMAT = "arrival_archive"
 
 
 def _at(ms: int) -> datetime:
@@ -32,8 +33,9 @@ def _at(ms: int) -> datetime:
 class ArchiveReader(DataSourceStreamReader):
     """Offsets are {"before_ms": records that arrived earlier were read, "begun": 0 or 1}."""
 
-    def __init__(self, options: dict[str, str]):
-        self.path = options["path"]
+    def __init__(self, options: dict[str, str], schema: StructType):
+        self.path, self.time = options["path"], options["time_column"]
+        self.types = {field.name: field.dataType.simpleString() for field in schema}
         self.until = int(options["until_ms"])
         self.step = int(options["step_ms"]) if options.get("step_ms") else None
         self.begin = int(options["first_ms"]) if options["starting"] == "earliest" else self.until
@@ -56,9 +58,9 @@ class ArchiveReader(DataSourceStreamReader):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        kind = dataset.schema.field("msg_ts").type
+        kind = dataset.schema.field(self.time).type
         low, high = (pa.scalar(_at(ms), pa.timestamp("us", "UTC")).cast(kind) for ms in (start, end))
-        return (pc.field("msg_ts") >= low) & (pc.field("msg_ts") < high)
+        return (pc.field(self.time) >= low) & (pc.field(self.time) < high)
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         low, high = start["before_ms"], end["before_ms"]
@@ -77,30 +79,27 @@ class ArchiveReader(DataSourceStreamReader):
 
         path, groups, low, high = partition.value
         dataset = self._dataset()
-        kinds = (pa.int32(), pa.int64(), pa.timestamp("us", "UTC"), pa.binary(), pa.binary())
+        kinds = {"int": pa.int32(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC"), "binary": pa.binary(), "string": pa.string()}
         fragment = dataset.format.make_fragment(path, dataset.filesystem, row_groups=groups)
-        for batch in fragment.to_batches(schema=dataset.schema, columns=list(COLUMNS), filter=self._arrived(dataset, low, high)):
+        for batch in fragment.to_batches(schema=dataset.schema, columns=list(self.types), filter=self._arrived(dataset, low, high)):
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column(n).cast(k) for n, k in zip(COLUMNS, kinds)], list(COLUMNS))
+                yield pa.RecordBatch.from_arrays([batch.column(n).cast(kinds[t]) for n, t in self.types.items()], list(self.types))
 
 
-class TradeArchive(DataSource):
-    """``spark.readStream.format("trade_archive")``; see ``archive_stream``."""
+class ArrivalArchive(DataSource):
+    """``spark.readStream.format("arrival_archive").schema(...)``; see ``archive_stream``."""
 
     @classmethod
     def name(cls) -> str:
         return FORMAT
 
-    def schema(self) -> str:
-        return SCHEMA
-
     def streamReader(self, schema) -> ArchiveReader:
-        return ArchiveReader(self.options)
+        return ArchiveReader(self.options, schema)
 
 
-def arrival_span(records: DataFrame) -> tuple[int, int]:
+def arrival_span(records: DataFrame, time_column: str = "msg_ts") -> tuple[int, int]:
     """First arrival of the archive, and the millisecond after its last (0, 0 if it is empty)."""
-    first, last = records.agg(F.min(F.unix_millis("msg_ts")), F.max(F.unix_millis("msg_ts"))).first()
+    first, last = records.agg(F.min(F.unix_millis(time_column)), F.max(F.unix_millis(time_column))).first()
     return (0, 0) if first is None else (first, last + 1)
 
 
@@ -110,14 +109,19 @@ def archive_stream(
     span: tuple[int, int],
     starting: str = "earliest",
     step_ms: int | None = None,
+    schema: StructType = RECORD_SCHEMA,
+    time_column: str = "msg_ts",
 ) -> DataFrame:
-    """Stream the records of a Parquet archive that arrived within ``span``, in arrival order.
+    """Stream the rows of a Parquet archive that arrived within ``span``, in arrival order.
+
+    ``schema`` may hold integer, timestamp, string and binary columns, among them
+    ``time_column``, the time of arrival.  By default these are raw topic records.
 
     ``starting`` "earliest" reads all; anything else only records that arrive after the end
     of the first run's span.  With ``step_ms`` each micro-batch advances by that much arrival
     time; without, one takes all that is left.  A run that takes over a checkpoint goes on
     where the last one ended and has no ``step_ms``.
     """
-    spark.dataSource.register(TradeArchive)
-    options = {"path": path, "first_ms": span[0], "until_ms": span[1], "starting": starting, "step_ms": step_ms or ""}
-    return spark.readStream.format(FORMAT).options(**options).load()
+    spark.dataSource.register(ArrivalArchive)
+    options = {"path": path, "first_ms": span[0], "until_ms": span[1], "starting": starting, "step_ms": step_ms or "", "time_column": time_column}
+    return spark.readStream.format(FORMAT).schema(schema).options(**options).load()

@@ -35,6 +35,7 @@ partitioned by hour; a batch replaces the hours that it touches.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,7 @@ SCORE_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -124,17 +125,17 @@ class TradeStreamJob:
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
-    def _save(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+    def save_state(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Write a state table as this batch leaves it; returns the written copy."""
         path = self._snapshot(name, batch_id)
         df.write.mode("overwrite").parquet(path)
         self._snapshots.append((batch_id, path))
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    def _left_before(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+    def state_before(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
         """A state table as the batch before left it; None before the first batch."""
         path = self._snapshot(name, batch_id - 1)
-        return spark.read.parquet(path) if _exists(spark, path) else None
+        return spark.read.parquet(path) if path_exists(spark, path) else None
 
     def _drop_old_snapshots(self, spark: SparkSession, batch_id: int) -> None:
         """Delete snapshots of this run that no retry can need."""
@@ -167,10 +168,8 @@ class TradeStreamJob:
             F.max("trade_timestamp").alias("top"), F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last")
         )
         stats = by_partition.collect()
-        progress = self._left_before(spark, "progress", batch_id)
-        before = progress.collect() if progress is not None else []
-        tops = {r["msg_partition"]: r["top"] for r in before}
-        prior_max, prior_clock = self._reached(tops), max((r["clock_ms"] for r in before), default=None)
+        tops, prior_clock = self._progress(spark, batch_id)
+        prior_max = self._reached(tops)
         watermarked = self._watermarked(trades, tops)
         for r in stats:
             tops[r["msg_partition"]] = max(r["top"], tops.get(r["msg_partition"], r["top"]))
@@ -182,7 +181,7 @@ class TradeStreamJob:
         try:
             keys = kept.select("code", "sequential_id", "arrival_ms")
             keys = keys if live is None else keys.unionByName(live)
-            self._save(
+            self.save_state(
                 keys.groupBy("code", "sequential_id").agg(F.max("arrival_ms").alias("arrival_ms")), "dedup", batch_id
             )
             self._emit_trades(kept, batch_id)
@@ -193,9 +192,21 @@ class TradeStreamJob:
         finally:
             kept.unpersist()
         reached = [(partition, top, clock) for partition, top in tops.items()]
-        self._save(spark.createDataFrame(reached, "msg_partition int, top bigint, clock_ms bigint"), "progress", batch_id)
+        self.save_state(spark.createDataFrame(reached, "msg_partition int, top bigint, clock_ms bigint"), "progress", batch_id)
         self._drop_old_snapshots(spark, batch_id)
 
+    def _progress(self, spark: SparkSession, batch_id: int) -> tuple[dict[int, int], int | None]:
+        """Each partition's greatest event time, and the last arrival, before a batch."""
+        progress = self.state_before(spark, "progress", batch_id)
+        rows = progress.collect() if progress is not None else []
+        return {r["msg_partition"]: r["top"] for r in rows}, max((r["clock_ms"] for r in rows), default=None)
+
+    def closed_until(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
+        """The watermark and the last arrival before a batch; null before the first trade."""
+        tops, clock = self._progress(spark, batch_id)
+        reached = self._reached(tops)
+        return None if reached is None else reached - self.params.delay_ms, clock
+
     def _reached(self, tops: dict[int, int]) -> int | None:
         """The event time that the watermark trails, from the partitions' maxima."""
         if self.partitions is None:
@@ -216,7 +227,7 @@ class TradeStreamJob:
 
     def _live_keys(self, spark: SparkSession, batch_id: int, first_arrival: int | None) -> DataFrame | None:
         """Last kept arrival of each key whose retention reaches into this batch."""
-        seen = self._left_before(spark, "dedup", batch_id)
+        seen = self.state_before(spark, "dedup", batch_id)
         if seen is None or first_arrival is None:
             return seen
         return seen.where(F.col("arrival_ms") > F.lit(first_arrival - self.params.ttl_ms))
@@ -255,15 +266,15 @@ class TradeStreamJob:
             return
         path = self.output_path("scores")
         staged = self._snapshot("scores", batch_id)
-        if not _exists(spark, os.path.join(staged, "_SUCCESS")):
+        if not path_exists(spark, os.path.join(staged, "_SUCCESS")):
             scores = minute_partials(kept).drop("minute_end").withColumn("hour_start", pane_start(F.col("minute_start"), HOUR_MS))
-            if _exists(spark, path):
-                if self._left_before(spark, "scores", batch_id) is None:
+            if path_exists(spark, path):
+                if self.state_before(spark, "scores", batch_id) is None:
                     raise ValueError(f"{path} holds scores of another job")
                 hours = [r[0] for r in scores.select("hour_start").distinct().collect()]
                 table = spark.read.schema(SCORE_SCHEMA).parquet(path).where(F.col("hour_start").isin(hours))
                 scores = scores.unionByName(table).groupBy("hour_start", "minute_start", "code").agg(*merge_aggs())
-            self._save(scores, "scores", batch_id)
+            self.save_state(scores, "scores", batch_id)
         spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "hour_start"
         ).parquet(path)
@@ -274,10 +285,10 @@ class TradeStreamJob:
 
         p = self.params
         due = due_partials(kept, p)
-        waiting = self._left_before(spark, "due", batch_id)
+        waiting = self.state_before(spark, "due", batch_id)
         if waiting is not None:
             due = due.unionByName(waiting if before is None else waiting.where(F.col("last_due") > F.lit(before)))
-        due = self._save(due.groupBy("code", "first_due", "last_due").agg(*merge_aggs()), "due", batch_id)
+        due = self.save_state(due.groupBy("code", "first_due", "last_due").agg(*merge_aggs()), "due", batch_id)
         if clock is not None:
             totals = due_totals(due, p).where(F.col("window_end") <= F.lit(clock))
             totals = totals if before is None else totals.where(F.col("window_end") > F.lit(before))
@@ -298,12 +309,12 @@ class TradeStreamJob:
             .groupBy("code", "pane_start", "open_count")
             .agg(*total_aggs())
         )
-        waiting = self._left_before(spark, "panes", batch_id)
+        waiting = self.state_before(spark, "panes", batch_id)
         if waiting is not None:
             if close_from is not None:
                 waiting = waiting.where(F.col("pane_start") >= F.lit(close_from - span))
             panes = panes.unionByName(waiting).groupBy("code", "pane_start", "open_count").agg(*merge_aggs())
-        panes = self._save(panes, "panes", batch_id)
+        panes = self.save_state(panes, "panes", batch_id)
         if new_max is None or new_max == prior_max:
             return
         close_to = new_max - p.delay_ms
@@ -342,9 +353,18 @@ class TradeStreamJob:
 
     # --- running ------------------------------------------------------------------
 
-    def start(self, records: DataFrame, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-        """Start the query: over what the source holds now, or live with one batch per ``interval``."""
-        writer = records.writeStream.foreachBatch(self.process_batch).option(
+    def start(
+        self,
+        records: DataFrame,
+        available_now: bool = True,
+        interval: str = "1 minute",
+        process: Callable[[DataFrame, int], None] | None = None,
+    ) -> StreamingQuery:
+        """Start the query: over what the source holds now, or live with one batch per ``interval``.
+
+        ``process`` takes the place of ``process_batch``, for a job that builds on this one.
+        """
+        writer = records.writeStream.foreachBatch(process or self.process_batch).option(
             "checkpointLocation", os.path.join(self.checkpoint_dir, "offsets")
         )
         return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
