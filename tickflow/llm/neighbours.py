@@ -5,6 +5,10 @@ round the vectors around a node are compared with each other and every node keep
 nearest it has seen.  It starts from comparisons within random blocks.  A query then walks
 the graph greedily: it holds the best nodes found so far and in each round looks at the
 neighbours of those it has not opened yet.  All rounds are Spark joins of slim tables.
+
+How many nodes a query must hold grows with the table.  So a sample of the queries is also
+answered exactly, by a scan of all vectors, and while the walk misses too many of those
+answers it goes on and holds twice as many.
 """
 
 from __future__ import annotations
@@ -25,8 +29,10 @@ DEGREE = 20
 BLOCK, STARTS = 2048, 4
 #: The graph has settled once a descent renews no more than this share of its edges.
 SETTLED = 0.01
-#: Best nodes that a query holds.
+#: Best nodes that a query holds at first.
 BEAM = 400
+#: The walk ends once it has found this share of the sample's nearest nodes.
+RECALL, SAMPLE = 0.98, 200
 #: Nodes every query starts from besides its own, so that separate parts of the graph are reached.
 ENTRIES = 64
 #: Queries searched at once: their vectors (256 bytes each at 64 dimensions) are broadcast.
@@ -144,11 +150,38 @@ def _distances(pairs: DataFrame) -> DataFrame:
     return pairs.select("query", "node", "query_vec", "vec").mapInArrow(run, "query long, node long, d double")
 
 
-def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, entries: list[int], settled: int) -> DataFrame:
+def exact_sample(queries: DataFrame, nodes: DataFrame, count: int, size: int = SAMPLE) -> DataFrame:
+    """(query, node): the ``count`` nearest other nodes of ``size`` of the queries, by a scan of all nodes."""
+    asked = queries.orderBy(F.xxhash64("id"), "id").limit(size).collect()
+    ids = np.array([row["id"] for row in asked], np.int64)
+    x = _matrix(pa.array([row["vec"] for row in asked], pa.binary())) if asked else np.zeros((0, 0))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch) or not len(ids):
+                continue
+            own, y = np.asarray(batch.column(0)), _matrix(batch.column(1))
+            far = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * (x @ y.T)
+            far[ids[:, None] == own[None, :]] = np.inf
+            near = np.argsort(far, axis=1)[:, :count]
+            d = np.take_along_axis(far, near, 1).ravel()
+            query, node = np.repeat(ids, near.shape[1]), own[near].ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(c[np.isfinite(d)]) for c in (query, node, d)], ["query", "node", "d"])
+
+    found = nodes.select("id", "vec").mapInArrow(scan, "query long, node long, d double")
+    return materialize(_best(found.withColumn("opened", F.lit(False)), "query", "node", count).select("query", "node"))
+
+
+def _walk(
+    queries: DataFrame, nodes: DataFrame, graph: DataFrame, entries: list[int], settled: int, sample: DataFrame, width: int = BEAM
+) -> DataFrame:
     """(query, node, d): the best nodes found from each query's own node and the entries.
 
-    The walk ends when no query has a new node among its ``settled`` best.
+    The walk ends when no query has a new node among its ``settled`` best and enough of
+    ``sample`` is found; until then each query holds more nodes.
     """
+    wanted = sample.join(queries.select(F.col("id").alias("query")), "query")
+    wanted, sought = F.broadcast(wanted), wanted.count()
     vectors = F.broadcast(queries.select(F.col("id").alias("query"), F.col("vec").alias("query_vec")))
     start = F.array_union(F.array("id"), F.array(*[F.lit(e).cast("long") for e in entries]))
     reached = queries.select(F.col("id").alias("query"), F.explode(start).alias("node"))
@@ -159,10 +192,13 @@ def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, entries: list[
         scored = scored.withColumn("opened", F.lit(False))
         if beam is not None:
             scored = scored.union(beam.select("query", "node", "d", F.lit(True)))
-        beam = materialize(_best(scored, "query", "node", BEAM))
+        beam = materialize(_best(scored, "query", "node", width))
         front = beam.where(~F.col("opened"))
         if front.where(F.col("place") <= settled).isEmpty():
-            break
+            hit = beam.where(F.col("place") <= settled).join(wanted, ["query", "node"]).count()
+            if hit >= RECALL * sought or front.isEmpty():
+                break
+            width *= 2
         reached = front.join(graph, front["node"] == graph["id"]).select("query", F.explode("near").alias("node"))
     return beam.select("query", "node", "d", "opened")
 
@@ -209,11 +245,13 @@ def nearest_neighbours(
     seekers = asked.select(F.col("query").alias("id")).distinct().join(nodes, "id")
     graph = neighbour_graph(nodes, max(total, 1))
     entries = [row["id"] for row in nodes.select("id").orderBy(F.xxhash64("id")).limit(ENTRIES).collect()]
+    seekers = materialize(seekers)
     parts = math.ceil(seekers.count() / QUERY_BATCH)
+    sample = exact_sample(seekers, nodes, count)
     found = None
     for part in range(max(parts, 1)):
         batch = materialize(seekers.where(F.pmod(F.xxhash64("id"), F.lit(max(parts, 1))) == part))
-        best = _best(_walk(batch, nodes, graph, entries, 3 * count), "query", "node", 3 * count)
+        best = _best(_walk(batch, nodes, graph, entries, 3 * count, sample), "query", "node", 3 * count)
         found = best if found is None else found.union(best)
 
     exact = F.sqrt(
