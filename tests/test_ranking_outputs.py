@@ -9,11 +9,12 @@ import random
 from collections import Counter, defaultdict
 
 import brute
+import pyarrow.parquet as pq
 import pytest
 from conftest import records_df, trade_json
 
 from tickflow.params import JobParams
-from tickflow.plans import followup, reports, runs, streams
+from tickflow.plans import followup, jobs, reports, runs, streams
 
 P = JobParams()
 MINUTE = 60_000
@@ -110,6 +111,20 @@ def test_jobs_and_streams_publish_the_ranking(spark, feed):
     assert {r.window_start for r in found.collect()} == {w for w, code in want if code == "KRW-A" and low <= w + P.size_ms < high}
 
 
+def test_history_files_are_sorted_by_market(spark, tmp_path):
+    path = str(tmp_path / "history")
+    rows = [(w * MINUTE, (w + 5) * MINUTE, 1, 1, f"KRW-{m:04}", 1.0, 1.0, 1.0, 1) for w in range(40) for m in range(200)]
+    schema = ", ".join(f.strip() for f in jobs.HISTORY_SCHEMA.split(",")[:-1])
+    rankings = spark.createDataFrame(rows, schema)
+    assert [jobs.append_history(rankings, path) for _ in range(2)] == [8000, 0]
+    for file in (tmp_path / "history").rglob("*.parquet"):
+        table = pq.ParquetFile(file)
+        codes = table.read(columns=["code"]).column("code").to_pylist()
+        assert codes == sorted(codes)
+    found = jobs.history_lookup(spark, path, 0, 20 * MINUTE, "KRW-0007").collect()
+    assert sorted(r.window_end for r in found) == [(w + 5) * MINUTE for w in range(15)]
+
+
 def test_quarantine_and_coerced_values(spark, feed):
     folder, trades, rejects, _, _ = feed
     got = {(r.msg_partition, r.msg_offset): r.value and bytes(r.value) for r in runs.quarantined_records(spark, folder).collect()}

@@ -39,11 +39,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def append_new(df: DataFrame, path: str, key: list[str], partition_by: str) -> int:
+def append_new(df: DataFrame, path: str, key: list[str], partition_by: str, looked_up_by: str | None = None) -> int:
     """Append rows of ``df`` whose key is not yet in the table at ``path``.
 
     The key includes the partition column: only partitions that the new rows fall
-    into are read.  Returns the number of rows appended.
+    into are read.  With ``looked_up_by``, files are sorted by that column and carry
+    Bloom filters for it, so that a lookup of one value skips files and row groups of
+    others.  Returns the number of rows appended.
     """
     spark = df.sparkSession
     rows = df.persist()
@@ -57,7 +59,12 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: str) -> i
             same = [rows[k].eqNullSafe(existing[k]) for k in key]
             new = rows.join(existing, on=same, how="left_anti")
         count = new.count()
-        if count:
+        if count and looked_up_by:
+            order = [partition_by, looked_up_by]
+            writer = new.repartitionByRange(*order).sortWithinPartitions(*order).write
+            writer = writer.option(f"parquet.bloom.filter.enabled#{looked_up_by}", "true")
+            writer.mode("append").partitionBy(partition_by).parquet(path)
+        elif count:
             new.write.mode("append").partitionBy(partition_by).parquet(path)
         return count
     finally:
@@ -103,7 +110,7 @@ def append_history(rankings: DataFrame, history_path: str) -> int:
     A (window, code) already present is not written again.
     """
     rows = rankings.select(utc_day(F.col("window_end")).alias("day"), *plan.RANKING_COLUMNS)
-    return append_new(rows, history_path, ["day", "window_start", "code"], "day")
+    return append_new(rows, history_path, ["day", "window_start", "code"], "day", looked_up_by="code")
 
 
 def history_lookup(spark: SparkSession, history_path: str, start_ms: int, end_ms: int, code: str) -> DataFrame:
