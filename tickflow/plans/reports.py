@@ -17,6 +17,7 @@ from tickflow.functions.render import display_number
 from tickflow.operators import dashboard
 from tickflow.operators.dedup import ttl_dedup
 from tickflow.operators.eventtime import closed_by, explode_windows
+from tickflow.operators.long_windows import long_window_totals
 from tickflow.operators.ranking import rank_by_metric
 from tickflow.operators.totals import (
     TOTAL_COLUMNS,
@@ -24,6 +25,7 @@ from tickflow.operators.totals import (
     buy_sell_window_totals,
     day_totals,
     merge_aggs,
+    minute_partials,
     minute_totals,
     signed_amount,
     total_aggs,
@@ -39,6 +41,7 @@ DEFAULT = JobParams()
 # Arrivals of one trade that a single task walks; trades with more are spread over many tasks.
 CROWD = 100_000
 HOURLY = JobParams(size_ms=300 * 60_000, slide_ms=60 * 60_000)
+LAST_DAY = JobParams(size_ms=24 * 60 * 60_000)
 
 # --- decoding -----------------------------------------------------------------
 
@@ -222,6 +225,18 @@ def pane_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return plan.pane_totals(trade_records(spark, folder), DEFAULT)
 
 
+def rolling_day_totals(spark: SparkSession, folder: str, params: JobParams = LAST_DAY) -> DataFrame:
+    """Totals of the last 24 hours per market at every full minute, late trades included.
+
+    One row per market and minute with a trade in the 24 hours before it, up to the last
+    minute that the watermark has passed.
+    """
+    trades = materialize(plan.decoded_trades(trade_records(spark, folder)))
+    panes = minute_partials(ttl_dedup(trades, params.ttl_ms), params.slide_ms)
+    totals = long_window_totals(panes.withColumnRenamed("minute_start", "pane_start"), params)
+    return totals.where(closed_by(F.col("window_end"), trades, params))
+
+
 def daily_trade_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per (UTC day, code) totals of all kept trades, late ones included."""
     return day_totals(plan.retained_trades(trade_records(spark, folder), DEFAULT))
