@@ -22,7 +22,7 @@ def test_state_holds_only_live_keys_and_panes(spark, tmp_path):
         at = n * 20 * MINUTE
         records_df(spark, [(0, n, at, trade_json(seq=n, ts=at))]).write.mode("append").parquet(spool)
         job.start(replay_stream(spark, spool)).awaitTermination()
-    for name in ("dedup", "panes", "progress", "scores"):
+    for name in ("dedup", "panes", "progress"):
         assert sorted(os.listdir(os.path.join(job.state_dir, name))) == ["batch_id=3", "batch_id=4"], name
     last = {n: spark.read.parquet(os.path.join(job.state_dir, n, "batch_id=4")) for n in ("dedup", "panes")}
     assert [r.sequential_id for r in last["dedup"].collect()] == [4]
@@ -39,6 +39,21 @@ def test_repeated_batch_adds_nothing_to_the_scores(spark, tmp_path):
     assert [(r.trade_count, r.sum_trade_volume) for r in job.read_output(spark, "scores").collect()] == [(2, 4.0)]
 
 
+def test_merged_scores_stay_the_same(spark, tmp_path):
+    job = TradeStreamJob(str(tmp_path / "out"), str(tmp_path / "checkpoint"), outputs=("scores",))
+    assert job.scores(spark).count() == job.merge_scores(spark) == 0
+    for n in range(5):
+        trades = [(0, 2 * n + k, n, trade_json(seq=2 * n + k, ts=k * n * MINUTE, volume=0.1)) for k in range(2)]
+        job.process_batch(records_df(spark, trades), n)
+        before = sorted(job.scores(spark).collect())
+        # The last batch stays as it is, so that it can be repeated.
+        assert job.merge_scores(spark) == (n > 0)
+        job.process_batch(records_df(spark, trades), n)
+        assert sorted(job.scores(spark).collect()) == before
+    assert [(r.minute_start, r.trade_count) for r in before] == [(0, 6), *((n * MINUTE, 1) for n in range(1, 5))]
+    assert before[0].sum_trade_volume == 0.6
+
+
 def test_latest_start_reads_only_later_records(spark, tmp_path):
     spool, table, checkpoint = (str(tmp_path / n) for n in ("spool", "table", "checkpoint"))
     records_df(spark, [(0, 1, 1, b"old")]).write.parquet(spool)

@@ -28,8 +28,9 @@ Outputs (each optional, each a table folder with a ``batch_id`` partition):
 rankings (aligned), scheduled rankings (published by the clock), ranking lines
 (twice-windowed; also as plain text), closed window totals, topic records (also sent to
 ``topic`` if it is set, at least once), kept trades, fully late trades, landed trades and
-quarantine.  Provisional per-minute scores are one table with a row per minute and market,
-partitioned by hour; a batch replaces the hours that it touches.
+quarantine.  Provisional per-minute scores are kept as changes: a batch writes only its own
+totals, ``scores`` adds up those of each minute and market, and ``merge_scores`` keeps their
+number small.
 """
 
 from __future__ import annotations
@@ -76,10 +77,8 @@ OUTPUTS = (
     "scores",
 )
 
-HOUR_MS = 3_600_000
 SCORE_SCHEMA = (
-    f"minute_start bigint, code string, sum_trade_volume {PARTIAL}, sum_trade_amount {PARTIAL}, "
-    "trade_count bigint, hour_start bigint"
+    f"minute_start bigint, code string, sum_trade_volume {PARTIAL}, sum_trade_amount {PARTIAL}, trade_count bigint"
 )
 
 
@@ -90,6 +89,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def finished_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folders of the batches that are written in full under ``path``, by batch number."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "batch_id=*", "_SUCCESS"))
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    folders = [status.getPath().getParent() for status in found or []]
+    return {int(f.getName().split("=")[1]): f.toString() for f in folders}
+
+
 @dataclass
 class TradeStreamJob:
     """Streaming ranking job writing the selected ``outputs`` under ``out_dir``.
@@ -185,7 +192,7 @@ class TradeStreamJob:
                 keys.groupBy("code", "sequential_id").agg(F.max("arrival_ms").alias("arrival_ms")), "dedup", batch_id
             )
             self._emit_trades(kept, batch_id)
-            self._emit_scores(spark, kept, batch_id)
+            self._emit_scores(kept, batch_id)
             self._fire_windows(spark, kept, batch_id, prior_max, new_max)
             if "scheduled_rankings" in self.outputs:
                 self._publish_due(spark, kept, batch_id, prior_clock, clock)
@@ -256,28 +263,41 @@ class TradeStreamJob:
             )
             self._write(late, self.output_path("late_trades"), batch_id)
 
-    def _emit_scores(self, spark: SparkSession, kept: DataFrame, batch_id: int) -> None:
-        """Upsert per-minute totals: earlier totals of the touched hours plus this batch.
-
-        The new hours are staged in full first, so a retry applies them again instead of
-        adding the batch twice.
+    def _emit_scores(self, kept: DataFrame, batch_id: int) -> None:
+        """Append the batch's own per-minute totals; readers add up the changes of a minute."""
+        if "scores" in self.outputs:
+            changes = minute_partials(kept).drop("minute_end").sortWithinPartitions("minute_start", "code")
+            self._write(changes, self.output_path("scores"), batch_id)
+
+    def _score_changes(self, spark: SparkSession) -> tuple[list[str], dict[int, str]]:
+        """Folders with the changes of each batch once: merged ones, and by number the batches after them."""
+        merged = finished_batches(spark, self.output_path("scores_merged"))
+        upto = max(merged, default=-1)
+        batches = finished_batches(spark, self.output_path("scores"))
+        return list(merged.values()), {n: path for n, path in batches.items() if n > upto}
+
+    def merge_scores(self, spark: SparkSession) -> int:
+        """Merge the score changes of the batches since the last merge; returns how many.
+
+        Run it now and then, one at a time, also beside the running stream.  The last
+        batch is left out, as the stream may still repeat it.  Earlier merges are not read
+        again.  Merged batches are no longer read, and can be deleted.
         """
-        if "scores" not in self.outputs:
-            return
-        path = self.output_path("scores")
-        staged = self._snapshot("scores", batch_id)
-        if not path_exists(spark, os.path.join(staged, "_SUCCESS")):
-            scores = minute_partials(kept).drop("minute_end").withColumn("hour_start", pane_start(F.col("minute_start"), HOUR_MS))
-            if path_exists(spark, path):
-                if self.state_before(spark, "scores", batch_id) is None:
-                    raise ValueError(f"{path} holds scores of another job")
-                hours = [r[0] for r in scores.select("hour_start").distinct().collect()]
-                table = spark.read.schema(SCORE_SCHEMA).parquet(path).where(F.col("hour_start").isin(hours))
-                scores = scores.unionByName(table).groupBy("hour_start", "minute_start", "code").agg(*merge_aggs())
-            self.save_state(scores, "scores", batch_id)
-        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "hour_start"
-        ).parquet(path)
+        _, batches = self._score_changes(spark)
+        done = sorted(batches)[:-1]
+        if done:
+            changes = spark.read.schema(SCORE_SCHEMA).parquet(*[batches[n] for n in done])
+            merged = changes.groupBy("minute_start", "code").agg(*merge_aggs())
+            self._write(merged.sortWithinPartitions("minute_start", "code"), self.output_path("scores_merged"), done[-1])
+        return len(done)
+
+    def scores(self, spark: SparkSession) -> DataFrame:
+        """Current score of each minute and market: minute_start, code, totals, metric."""
+        merged, batches = self._score_changes(spark)
+        changes = spark.createDataFrame([], SCORE_SCHEMA)
+        if merged or batches:
+            changes = spark.read.schema(SCORE_SCHEMA).parquet(*merged, *batches.values())
+        return with_metric(as_double(changes.groupBy("minute_start", "code").agg(*merge_aggs())))
 
     def _publish_due(self, spark: SparkSession, kept: DataFrame, batch_id: int, before: int | None, clock: int | None) -> None:
         """Rank every full minute that the arrival clock reached in this batch."""
@@ -371,7 +391,7 @@ class TradeStreamJob:
 
     def read_output(self, spark: SparkSession, name: str) -> DataFrame:
         """All batches of one output, without its partition column."""
-        path = self.output_path(name)
         if name == "scores":
-            return with_metric(as_double(spark.read.schema(SCORE_SCHEMA).parquet(path).drop("hour_start")))
+            return self.scores(spark)
+        path = self.output_path(name)
         return spark.read.option("basePath", path).parquet(path).drop("batch_id")
