@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.made import ODD, table
 from tickflow.llm.curve_shards import curve_shards, hilbert_index, write_shards
@@ -47,3 +48,21 @@ def test_written_files_cover_few_sources(spark, tmp_path):
     # Three sources: most shards hold one or two of them.
     kinds = back.select("shard", "source").distinct().groupBy("shard").count().collect()
     assert sum(r["count"] for r in kinds) < 16 * 2
+
+
+def test_filter_on_one_of_many_sources_skips_most_files(spark, tmp_path):
+    docs = table(spark, [f"text {i}" * (1 + i % 50) for i in range(8000)])
+    # A third of all rows come from one source, the rest from a thousand.
+    name = F.when(F.col("doc_id") % 3 == 0, "site-0500").otherwise(F.format_string("site-%04d", F.col("doc_id") * 7 % 1000))
+    write_shards(docs.withColumn("source", name), str(tmp_path / "out"))
+    files = spark.read.parquet(str(tmp_path / "out")).groupBy(F.input_file_name()).agg(F.min("source"), F.max("source")).collect()
+    assert len(files) >= 16
+    for source in ("site-0003", "site-0250", "site-0777"):
+        assert sum(low <= source <= high for _, low, high in files) <= len(files) / 2, source
+
+
+def test_shards_equal_a_plain_sort(spark):
+    docs = table(spark, [*ODD, *[f"text {i % 70}" for i in range(400)]])
+    rows = curve_shards(docs).collect()
+    ordered = sorted(rows, key=lambda r: (r["curve"], r["text_crc32"], r["doc_id"]))
+    assert [r["shard"] for r in ordered] == [k * 16 // len(rows) for k in range(len(rows))]

@@ -50,15 +50,39 @@ def _curve(cells: pd.DataFrame) -> pd.Series:
     return pd.Series(hilbert_index(cells.to_numpy(), BITS))
 
 
-def _named(column: str) -> Column:
-    """Grid coordinate of a name; null counts as an empty name."""
-    return (F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % (1 << BITS)).cast("int")
+def _name(column: str) -> Column:
+    """A name as text; null counts as an empty one."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def _named(docs: DataFrame, column: str) -> Column:
+    """Grid coordinate of a name: which of ``2**BITS`` equal parts of the rows, sorted by name, it starts in.
+
+    So near names lie in near cells.  Rows are counted per name first; the driver gets one name per part at most.
+    """
+    counts = docs.groupBy(_name(column).alias("name")).agg(F.count("*").alias("held"))
+    names = materialize(materialize(counts).repartitionByRange("name").withColumn("part", F.spark_partition_id()))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = names.groupBy("part").agg(F.sum("held").alias("rows")).select(
+        "part",
+        F.coalesce(F.sum("rows").over(earlier.orderBy("part")), F.lit(0)).alias("before"),
+        F.sum("rows").over(Window.partitionBy()).alias("total"),
+    )
+    inside = F.coalesce(F.sum("held").over(earlier.partitionBy("part").orderBy("name")), F.lit(0))
+    placed = names.withColumn("inside", inside).join(F.broadcast(parts), "part")
+    cell = F.expr(f"cast((before + inside) * {1 << BITS} div total as int)")
+    cuts = sorted(placed.groupBy(cell.alias("cell")).agg(F.min("name")).collect())
+    if not cuts:
+        return F.lit(0)
+    passed = F.filter(F.array(*[F.lit(name) for _, name in cuts]), lambda first: first <= _name(column))
+    return F.get(F.array(*[F.lit(cell) for cell, _ in cuts]), F.size(passed) - 1)
 
 
 def curve_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot, grown_shard and curve for every document.
 
-    The grid is language, source and size (in steps of a quarter of a power of two).
+    The grid is language and source, in order of name, and size (in steps of a quarter of
+    a power of two).
     Shards hold equal numbers of rows, at most one apart; slots count from 0 in each.
     Ties on the curve go by text checksum and doc_id, so copies lie together.  Null and
     empty texts have size 1; repeated rows take a slot each; an empty table gives an
@@ -67,7 +91,7 @@ def curve_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = F.octet_length(text).cast("long") + 1
     step = F.least(F.floor(F.log2(size) * 4), F.lit((1 << BITS) - 1)).cast("int")
-    cells = F.struct(_named("lang").alias("a"), _named("source").alias("b"), step.alias("c"))
+    cells = F.struct(_named(docs, "lang").alias("a"), _named(docs, "source").alias("b"), step.alias("c"))
     rows = docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), _curve(cells).alias("curve"))
     order = ["curve", "text_crc32", "doc_id"]
     ordered = materialize(materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order))
