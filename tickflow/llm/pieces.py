@@ -99,7 +99,7 @@ def encode_texts(docs: DataFrame, model: bytes, *, chunk: int = CHUNK) -> DataFr
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
-    """doc_id and text of (doc_id, pieces); null or no pieces give an empty text."""
+    """The rows of (doc_id, pieces) with their text; null or no pieces give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
@@ -107,7 +107,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
             for low in range(0, len(batch), 256):
                 part = batch.slice(low, 256)
                 texts = [processor.decode(p) if p else "" for p in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "pieces").mapInArrow(run, f"doc_id {kind}, text string")
+    return encoded.select("doc_id", "pieces").mapInArrow(run, f"doc_id {kind}, pieces array<int>, text string")

@@ -13,9 +13,10 @@ from tickflow.llm.licenses import license_digests
 from tickflow.llm.neighbours import nearest_neighbours
 from tickflow.llm.packing import pack_documents
 from tickflow.llm.page_text import extract_main_text
-from tickflow.llm.pieces import encode_texts, load_model
+from tickflow.llm.pieces import decode_pieces, encode_texts, load_model
 from tickflow.llm.quality import quality_scores
 from tickflow.llm.repeats import remove_repeated_passages
+from tickflow.llm.secret_sources import leaks_by_source
 from tickflow.llm.secrets import secret_digests
 from tickflow.llm.shingle_join import similar_documents
 from tickflow.sources.tables import read_table
@@ -26,6 +27,11 @@ def secret_places(spark: SparkSession, folder: str) -> DataFrame:
     return secret_digests(read_table(spark, folder, "documents"))
 
 
+def leaking_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, its documents, those with a secret, and its different secrets."""
+    return leaks_by_source(read_table(spark, folder, "documents"))
+
+
 def similar_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents linked by three quarters of their five-word runs."""
     return similar_documents(read_table(spark, folder, "documents"))
@@ -74,7 +80,12 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """SentencePiece encoding of every document; ``model`` defaults to the 32k model in TOKENIZER_DIR."""
+    """SentencePiece encoding of every document, and the digest of the text that it decodes to.
+
+    ``model`` defaults to the 32k model in TOKENIZER_DIR.
+    """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_texts(read_table(spark, folder, "documents"), load_model(spark, model))
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    vocabulary = load_model(spark, model)
+    decoded = decode_pieces(encode_texts(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    digest = F.sha2("text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", digest)

@@ -124,20 +124,23 @@ def scan_secrets(
     spark = versions.sparkSession
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = versions.select(F.col(id_column).alias("id"), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
-    blobs = rows.groupBy("blob").agg(F.first("text").alias("text"))
     current = F.array(*[F.lit(rule.key) for rule in rules])
     schema = "blob binary, rules array<string>, found array<struct<rule:string,start:bigint,end:bigint>>"
     nothing = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
     nothing.write.mode("append").parquet(ledger)
     known = spark.read.schema(schema).parquet(ledger)
-    if not known.isEmpty():
-        seen = known.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-        blobs = blobs.join(seen, "blob", "left").withColumn(
-            "pending", F.array_except(current, F.coalesce("seen", F.array().cast("array<string>")))
-        )
-        blobs = blobs.where(F.size("pending") > 0)
+    if known.isEmpty():
+        blobs = rows.groupBy("blob").agg(F.first("text").alias("text")).withColumn("pending", current)
     else:
-        blobs = blobs.withColumn("pending", current)
+        # Addresses alone decide what is unseen.  Their written list has a known size, so if
+        # it is short, Spark sends it to the texts, and known texts are not moved.
+        seen = known.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+        pending = F.array_except(current, F.coalesce("seen", F.array().cast("array<string>")))
+        unseen = rows.select("blob").distinct().join(seen, "blob", "left").select("blob", pending.alias("pending"))
+        listed = new_work_dir(spark, "unseen-texts")
+        unseen.where(F.size("pending") > 0).write.parquet(listed)
+        texts = rows.join(spark.read.schema("blob binary, pending array<string>").parquet(listed), "blob")
+        blobs = texts.groupBy("blob").agg(F.first("text").alias("text"), F.first("pending").alias("pending"))
     scan_texts(blobs, rules).write.mode("append").parquet(ledger)
 
     # Findings of rule versions that are no longer current stay in the ledger but are not reported.
