@@ -56,3 +56,15 @@ def test_clock_retention_expires_is_not_extended_and_survives_restarts(spark, tm
         time.sleep(max(0, kept_by + 20.5 - time.monotonic()))
         copy(2)
     assert sorted(r.msg_offset for r in spark.read.parquet(table).collect()) == [0, 2]
+
+
+def test_trades_of_one_state_group_are_told_apart(spark, tmp_path):
+    spool, table, offsets = (str(tmp_path / n) for n in ("spool", "table", "offsets"))
+    big = 2**62
+    runs = [[("A", big), ("B", big), ("A", big + 1), ("A", big)], [("B", big), ("B", big + 1), ("A", big + 1), ("B", big + 1)]]
+    with session_settings(spark, STATE_STORE | NO_EMPTY_BATCHES):
+        for n, run in enumerate(runs):
+            records = [(0, 4 * n + k, 4 * n + k, trade_json(code=code, seq=seq)) for k, (code, seq) in enumerate(run)]
+            records_df(spark, records).write.mode("append").parquet(spool)
+            append_to_table(clock_dedup(decode(replay_stream(spark, spool)), groups=1), table, offsets)
+    assert sorted(r.msg_offset for r in spark.read.parquet(table).collect()) == [0, 1, 2, 5]
