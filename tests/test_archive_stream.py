@@ -9,8 +9,9 @@ from conftest import records_df, trade_json
 
 from tickflow.functions.decode import decode
 from tickflow.plans.streams import NO_EMPTY_BATCHES, append_to_table, read_all, session_settings
-from tickflow.sources.archive import archive_stream, arrival_span
-from tickflow.sources.stream import replay_stream
+from tickflow.sources import archive
+from tickflow.sources.archive import READ_ROWS, ArchiveReader, archive_stream, arrival_span
+from tickflow.sources.stream import RECORD_SCHEMA, replay_stream
 from tickflow.streaming.clock_dedup import STATE_STORE, clock_dedup
 
 
@@ -41,6 +42,29 @@ def test_a_later_run_reads_only_what_arrived_since(spark, tmp_path, starting, wa
     assert sorted(r.msg_offset for r in spark.read.schema("msg_offset long").parquet(table).collect()) == want
 
 
+def test_a_large_row_group_is_read_in_small_pieces(spark, tmp_path):
+    path, rows = str(tmp_path / "archive"), 3 * READ_ROWS
+    add(spark, path, [(n, n) for n in range(rows)])
+    options = {"path": path, "time_column": "msg_ts", "first_ms": "5", "until_ms": str(rows - 5), "starting": "earliest"}
+    reader = ArchiveReader(options, RECORD_SCHEMA)
+    pieces = [b for p in reader.partitions(reader.initialOffset(), reader.latestOffset()) for b in reader.read(p)]
+    assert max(len(b) for b in pieces) <= READ_ROWS
+    assert sorted(n for b in pieces for n in b.column("msg_offset").to_pylist()) == list(range(5, rows - 5))
+
+
+@pytest.mark.parametrize("rows", [7, 25, 40])
+def test_tasks_share_a_row_group_without_gaps_or_repeats(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(archive, "READ_ROWS", 10)
+    monkeypatch.setattr(archive, "TASK_ROWS", rows)
+    path = str(tmp_path / "archive")
+    records_df(spark, [(0, n, n, b"%d" % n) for n in range(100)]).coalesce(1).write.parquet(path)
+    options = {"path": path, "time_column": "msg_ts", "first_ms": "5", "until_ms": "95", "starting": "earliest"}
+    reader = archive.ArchiveReader(options, RECORD_SCHEMA)
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(tasks) == -(-100 // rows)
+    assert [n for t in tasks for b in reader.read(t) for n in b.column("msg_offset").to_pylist()] == list(range(5, 95))
+
+
 def test_clock_retention_expires_is_not_extended_and_survives_restarts(spark, tmp_path):
     spool, table, offsets = (str(tmp_path / n) for n in ("spool", "table", "offsets"))
 

@@ -24,6 +24,11 @@ from tickflow.sources.stream import RECORD_SCHEMA
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FORMAT = "arrival_archive"
+# Rows and bytes that a task reads at a time.
+READ_ROWS = 10_000
+READ_BYTES = 1 << 20
+# Larger row groups are shared among several tasks, as decoding costs far more than reading.
+TASK_ROWS = 250_000
 
 
 def _at(ms: int) -> datetime:
@@ -52,13 +57,22 @@ class ArchiveReader(DataSourceStreamReader):
     def _dataset(self):
         import pyarrow.dataset as ds
 
-        return ds.dataset(self.path.removeprefix("file://").removeprefix("file:"), format="parquet")
+        return ds.dataset(self._location(), format="parquet")
 
-    def _arrived(self, dataset, start: int, end: int):
+    def _location(self) -> str:
+        return self.path.removeprefix("file://").removeprefix("file:")
+
+    def _filesystem(self):
+        from pyarrow import fs
+
+        location = self._location()
+        return fs.FileSystem.from_uri(location)[0] if "://" in location else fs.LocalFileSystem()
+
+    def _arrived(self, columns, start: int, end: int):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        kind = dataset.schema.field(self.time).type
+        kind = columns.field(self.time).type
         low, high = (pa.scalar(_at(ms), pa.timestamp("us", "UTC")).cast(kind) for ms in (start, end))
         return (pc.field(self.time) >= low) & (pc.field(self.time) < high)
 
@@ -67,23 +81,37 @@ class ArchiveReader(DataSourceStreamReader):
         if high <= low:
             return []
         dataset = self._dataset()
-        arrived = self._arrived(dataset, low, high)
+        arrived = self._arrived(dataset.schema, low, high)
         return [
-            InputPartition((piece.path, [group.id for group in piece.row_groups], low, high))
+            InputPartition((piece.path, group.id, first, low, high))
             for file in dataset.get_fragments(arrived)
             for piece in file.split_by_row_group(arrived)
+            for group in piece.row_groups
+            for first in range(0, group.num_rows, TASK_ROWS)
         ]
 
     def read(self, partition: InputPartition) -> Iterator:
         import pyarrow as pa
+        import pyarrow.parquet as pq
 
-        path, groups, low, high = partition.value
-        dataset = self._dataset()
+        path, group, first, low, high = partition.value
         kinds = {"int": pa.int32(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC"), "binary": pa.binary(), "string": pa.string()}
-        fragment = dataset.format.make_fragment(path, dataset.filesystem, row_groups=groups)
-        for batch in fragment.to_batches(schema=dataset.schema, columns=list(self.types), filter=self._arrived(dataset, low, high)):
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column(n).cast(kinds[t]) for n, t in self.types.items()], list(self.types))
+        # Nothing is read ahead, so a task holds a few pages of a row group, however large that is.
+        with self._filesystem().open_input_file(path) as source:
+            file = pq.ParquetFile(source, pre_buffer=False, buffer_size=READ_BYTES)
+            arrived = self._arrived(file.schema_arrow, low, high)
+            end = 0
+            for batch in file.iter_batches(READ_ROWS, row_groups=[group], columns=list(self.types), use_threads=False):
+                start, end = end, end + len(batch)
+                if end <= first:
+                    continue
+                if start >= first + TASK_ROWS:
+                    break
+                batch = batch.slice(max(0, first - start), max(0, first + TASK_ROWS - max(start, first))).filter(arrived)
+                held = set(batch.schema.names)
+                columns = [batch.column(n).cast(kinds[t]) if n in held else pa.nulls(len(batch), kinds[t]) for n, t in self.types.items()]
+                if batch.num_rows:
+                    yield pa.RecordBatch.from_arrays(columns, list(self.types))
 
 
 class ArrivalArchive(DataSource):
