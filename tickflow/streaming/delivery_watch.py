@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.decode import decode
 from tickflow.operators.dashboard import delivered_rankings
 from tickflow.sources.stream import RECORD_SCHEMA
 from tickflow.streaming.trade_job import TradeStreamJob, path_exists
@@ -59,18 +58,19 @@ class DeliveryWatch:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, params = batch.sparkSession, self.job.params
-        records = batch.where(F.col("msg_ts").isNotNull()).select(*RECORD_SCHEMA.names).persist()
-        try:
-            self.job.process_batch(records, batch_id)
+        records = batch.where(F.col("msg_ts").isNotNull()).select(*RECORD_SCHEMA.names)
+
+        def await_published(trades: DataFrame) -> None:
             awaited = self._kept(spark, "awaited", batch_id, MISSED)
             published = os.path.join(self.job.output_path("rankings"), f"batch_id={batch_id}")
             if path_exists(spark, published):
                 ends = spark.read.parquet(published).select(*WINDOW).distinct()
-                awaited = awaited.unionByName(closing_times(decode(records), ends, params.delay_ms, params.slide_ms))
-            # Written once here; the rest of the batch reads the written copy.
-            awaited = self.job.save_state(awaited, "awaited_now", batch_id)
-        finally:
-            records.unpersist()
+                awaited = awaited.unionByName(closing_times(trades, ends, params.delay_ms, params.slide_ms))
+            self.job.save_state(awaited, "awaited_now", batch_id)
+
+        self.job.process_batch(records, batch_id, await_published)
+        # The rest of the batch reads the written copy.
+        awaited = self.job.state_before(spark, "awaited_now", batch_id + 1)
         posts = delivered_rankings(batch.where(F.col("post_id").isNotNull())).select(
             *WINDOW, F.unix_millis("first_received_at").alias("received_ms")
         )

@@ -154,12 +154,15 @@ class TradeStreamJob:
 
     # --- the micro-batch ----------------------------------------------------------
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def process_batch(self, batch: DataFrame, batch_id: int, then: Callable[[DataFrame], None] | None = None) -> None:
+        """Process one micro-batch; ``then`` gets its decoded trades afterwards, while they are cached."""
         spark = batch.sparkSession
         p = self.params
         parsed = parse_once(batch).persist()
         try:
             self._process(spark, parsed, batch_id, p)
+            if then:
+                then(parsed.where(F.col("reason").isNull()).select(*TRADE_COLUMNS))
         finally:
             parsed.unpersist()
 
