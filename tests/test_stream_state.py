@@ -8,8 +8,10 @@ import os
 from conftest import records_df, trade_json
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from tickflow.operators.dedup import ttl_dedup
 from tickflow.plans.streams import append_to_table
 from tickflow.sources.stream import replay_stream, skipped, write_topic
+from tickflow.streaming import trade_job
 from tickflow.streaming.trade_job import TradeStreamJob
 
 MINUTE = 60_000
@@ -91,3 +93,18 @@ def test_topic_records_carry_key_value_and_options(spark, tmp_path):
     records = spark.createDataFrame([("300000", '{"entries":[]}')], "key string, value string").coalesce(1)
     write_topic(records, {"topic": "rankings", "file": str(target)}, connector="to_file")
     assert json.loads(target.read_text()) == ["rankings", "struct<key:binary,value:binary>", [["300000", '{"entries":[]}']]]
+
+
+def test_dedup_reads_cached_watermarks_and_the_decoded_trades_are_handed_on(spark, tmp_path, monkeypatch):
+    cached, seen = [], []
+
+    def watched(trades, ttl_ms):
+        cached.append(trades.storageLevel.useMemory)
+        return ttl_dedup(trades, ttl_ms)
+
+    monkeypatch.setattr(trade_job, "ttl_dedup", watched)
+    job = TradeStreamJob(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    for n in range(2):
+        records = records_df(spark, [(0, n, n, trade_json(seq=1, ts=n)), (1, n, n, b"no trade")])
+        job.process_batch(records, n, lambda trades: seen.append([r.trade_timestamp for r in trades.collect()]))
+    assert cached == [True, True] and seen == [[0], [1]]

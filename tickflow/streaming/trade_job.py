@@ -187,7 +187,9 @@ class TradeStreamJob:
         clock = max((t for t in (prior_clock, *(r["last"] for r in stats)) if t is not None), default=None)
 
         live = self._live_keys(spark, batch_id, min((r["first"] for r in stats), default=None))
-        kept = self._dedup(watermarked, live).persist()
+        # Dedup reads its input twice; cached, the watermarks are computed only once.
+        marked = self._with_seeds(watermarked, trades, live).persist()
+        kept = ttl_dedup(marked, p.ttl_ms).where(~F.col("_seed")).drop("_seed").persist()
         try:
             keys = kept.select("code", "sequential_id", "arrival_ms")
             keys = keys if live is None else keys.unionByName(live)
@@ -201,6 +203,7 @@ class TradeStreamJob:
                 self._publish_due(spark, kept, batch_id, prior_clock, clock)
         finally:
             kept.unpersist()
+            marked.unpersist()
         reached = [(partition, top, clock) for partition, top in tops.items()]
         self.save_state(spark.createDataFrame(reached, "msg_partition int, top bigint, clock_ms bigint"), "progress", batch_id)
         self._drop_old_snapshots(spark, batch_id)
@@ -242,16 +245,16 @@ class TradeStreamJob:
             return seen
         return seen.where(F.col("arrival_ms") > F.lit(first_arrival - self.params.ttl_ms))
 
-    def _dedup(self, trades: DataFrame, live: DataFrame | None) -> DataFrame:
-        """Retention dedup of the batch, seeded with the live keys that it repeats."""
-        marked = trades.withColumn("_seed", F.lit(False))
-        if live is not None:
-            seeds = live.join(trades.select("code", "sequential_id").distinct(), ["code", "sequential_id"], "left_semi")
-            seeds = seeds.select(
-                "*", F.lit(-1).alias("msg_partition"), F.lit(-1).cast("bigint").alias("msg_offset"), F.lit(True).alias("_seed")
-            )
-            marked = marked.unionByName(seeds, allowMissingColumns=True)
-        return ttl_dedup(marked, self.params.ttl_ms).where(~F.col("_seed")).drop("_seed")
+    def _with_seeds(self, watermarked: DataFrame, trades: DataFrame, live: DataFrame | None) -> DataFrame:
+        """The batch's trades and, marked as ``_seed``, the live keys that they repeat."""
+        marked = watermarked.withColumn("_seed", F.lit(False))
+        if live is None:
+            return marked
+        seeds = live.join(trades.select("code", "sequential_id").distinct(), ["code", "sequential_id"], "left_semi")
+        seeds = seeds.select(
+            "*", F.lit(-1).alias("msg_partition"), F.lit(-1).cast("bigint").alias("msg_offset"), F.lit(True).alias("_seed")
+        )
+        return marked.unionByName(seeds, allowMissingColumns=True)
 
     def _emit_trades(self, kept: DataFrame, batch_id: int) -> None:
         p = self.params
